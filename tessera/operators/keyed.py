@@ -10,9 +10,9 @@ key alone otherwise.
   partial row per task.
 * ``upsert_replace`` rewrites only the partitions a batch touches: stored
   rows of those partitions (found with a semi join, which lets dynamic
-  partition pruning skip the rest) are merged with the batch in a staging
-  folder, which then replaces exactly those partitions through dynamic
-  partition overwrite. One writer at a time is assumed; a batch is not
+  partition pruning skip the rest) are merged with the batch, checkpointed,
+  and then replace exactly those partitions through dynamic partition
+  overwrite. One writer at a time is assumed; a batch is not
   atomic across partitions.
 * ``upsert_keep_existing`` only appends rows whose key is not stored yet.
 
@@ -72,8 +72,14 @@ def _prepare(batch: DataFrame, spec: KeySpec, rejected_dir: str | None) -> DataF
     return precombine(keyed, spec.identity, list(spec.order), spec.columns)
 
 
-def _write(df: DataFrame, path: str, spec: KeySpec, mode: str, dynamic: bool = False) -> None:
-    writer = df.write.mode(mode)
+def _balanced(df: DataFrame, spec: KeySpec) -> DataFrame:
+    # Rebalancing on the partition column gives each partition few, full
+    # files; adaptive execution still splits a partition that is too large.
+    return df.hint("rebalance", spec.partition) if spec.partition else df.hint("rebalance")
+
+
+def _write(df: DataFrame, path: str, spec: KeySpec, mode: str, dynamic: bool = False, balance: bool = True) -> None:
+    writer = (_balanced(df, spec) if balance else df).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if spec.partition:
@@ -96,7 +102,6 @@ def upsert_replace(
     batch: DataFrame,
     path: str,
     spec: KeySpec,
-    staging_dir: str,
     require_newer: bool = False,
     rejected_dir: str | None = None,
 ) -> None:
@@ -119,10 +124,11 @@ def upsert_replace(
             .drop("_stored")
         )
     kept = stored.join(incoming.select(*spec.identity), on=spec.identity, how="left_anti")
-    merged = kept.unionByName(incoming)
-    _write(merged, staging_dir, spec, "overwrite")
-    staged = read_keyed(spark, staging_dir, spec)
-    _write(staged, path, spec, "overwrite", dynamic=True)
+    # The merged partitions are checkpointed to the shared checkpoint folder
+    # first: that fixes them before the table files they came from are
+    # replaced, and cuts the lineage back to those files.
+    merged = _balanced(kept.unionByName(incoming), spec).checkpoint(eager=True)
+    _write(merged, path, spec, "overwrite", dynamic=True, balance=False)
 
 
 def upsert_keep_existing(

@@ -43,6 +43,15 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "upsert_batches")
 
 
+def _keyed_changes(spark: SparkSession, data_dir: str, rejected_dir: str, last: int | None) -> DataFrame:
+    """Change rows with a key; rows without one are written to ``rejected_dir`` in one pass."""
+    changes = _batches(spark, data_dir)
+    if last is not None:
+        changes = changes.filter(F.col("batch_no") <= last)
+    changes.filter(F.col("name").isNull()).write.mode("overwrite").parquet(rejected_dir)
+    return changes.filter(F.col("name").isNotNull())
+
+
 def _batch_numbers(changes: DataFrame, last: int | None) -> list[int]:
     nums = changes.select("batch_no").distinct()
     if last is not None:
@@ -70,15 +79,15 @@ def build_replace_table(
 ) -> tuple[str, KeySpec]:
     """Load batch 0, then upsert each later batch up to ``last_batch``; return the table path."""
     work = run_dir(spark, "keyed-replace")
-    table, rejected = f"{work}/table", f"{work}/rejected"
-    changes = _batches(spark, data_dir)
+    table = f"{work}/table"
+    changes = _keyed_changes(spark, data_dir, f"{work}/rejected", last_batch)
     numbers = _batch_numbers(changes, last_batch)
     for i, n in enumerate(numbers):
         batch = changes.filter(F.col("batch_no") == n)
         if i == 0:
-            load_keyed(batch, table, BY_DATE, rejected)
+            load_keyed(batch, table, BY_DATE)
         else:
-            upsert_replace(spark, batch, table, BY_DATE, f"{work}/staging-{n}", require_newer, rejected)
+            upsert_replace(spark, batch, table, BY_DATE, require_newer)
     return table, BY_DATE
 
 
@@ -109,14 +118,14 @@ def keyed_table_snapshot(spark: SparkSession, data_dir: str, last_batch: int = 1
 def keyed_table_upsert_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpartitioned table keyed by name where a stored row is never replaced."""
     work = run_dir(spark, "keyed-keep")
-    table, rejected = f"{work}/table", f"{work}/rejected"
-    changes = _batches(spark, data_dir)
+    table = f"{work}/table"
+    changes = _keyed_changes(spark, data_dir, f"{work}/rejected", None)
     for i, n in enumerate(_batch_numbers(changes, None)):
         batch = changes.filter(F.col("batch_no") == n)
         if i == 0:
-            load_keyed(batch, table, BY_NAME, rejected)
+            load_keyed(batch, table, BY_NAME)
         else:
-            upsert_keep_existing(spark, batch, table, BY_NAME, rejected)
+            upsert_keep_existing(spark, batch, table, BY_NAME)
     return read_keyed(spark, table, BY_NAME)
 
 
