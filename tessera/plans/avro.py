@@ -34,7 +34,7 @@ def parse_user_text(messages: DataFrame) -> DataFrame:
 
 def user_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed user rows from the delimited text topic, one per message."""
-    msgs = distinct_messages(load_table(spark, data_dir, "user_text_messages"))
+    msgs = distinct_messages(load_table(spark, data_dir, "user_text_messages"), ["value"])
     return parse_user_text(msgs).select("partition", "offset", "name", "id", "age")
 
 

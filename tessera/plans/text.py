@@ -17,9 +17,11 @@ from tessera.sources.files import read_text_lines, write_text_lines
 from tessera.sources.messages import distinct_messages, utf8_text
 
 
-def message_texts(spark: SparkSession, data_dir: str, table: str = "line_messages") -> DataFrame:
-    """Distinct messages of a topic dump with ``text`` decoded from ``value``."""
-    msgs = distinct_messages(load_table(spark, data_dir, table))
+def message_texts(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, table: str = "line_messages"
+) -> DataFrame:
+    """Distinct messages of a topic dump (id, ``value`` and ``columns``) with ``text`` decoded."""
+    msgs = distinct_messages(load_table(spark, data_dir, table), ["value", *(columns or [])])
     return msgs.withColumn("text", utf8_text("value"))
 
 
@@ -60,7 +62,7 @@ def text_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_tokens_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per space-separated token with its message's envelope fields."""
-    texts = message_texts(spark, data_dir).withColumn("key_text", utf8_text("key"))
+    texts = message_texts(spark, data_dir, ["key", "timestamp"]).withColumn("key_text", utf8_text("key"))
     rows = explode_tokens(
         texts, space_tokens("text"), keep=["partition", "offset", "timestamp", "key_text"], with_pos=True
     )

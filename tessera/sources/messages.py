@@ -37,9 +37,17 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message id; repeated deliveries are exact copies."""
-    return messages.dropDuplicates(MESSAGE_ID)
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per message id, keeping the id and ``columns`` (default: all).
+
+    Repeated deliveries are exact copies, so this is a hash ``distinct`` over
+    the projected columns: it combines copies map-side and, unlike
+    deduplicating on the id alone, never falls back to sorting every message
+    (a binary value cannot sit in a hash-aggregate buffer, but it can be part
+    of a hash key).
+    """
+    keep = list(dict.fromkeys(MESSAGE_ID + (columns if columns is not None else messages.columns)))
+    return messages.select(*keep).distinct()
 
 
 def read_topic(spark: SparkSession, topic_dir: str, file_glob: str | None = None) -> DataFrame:
