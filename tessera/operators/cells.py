@@ -70,21 +70,28 @@ def put_cells(table: DataFrame | None, puts: DataFrame, declared: list[str]) ->
     return latest_cells(merged), rejected
 
 
-def _by_family(a: Column, b: Column) -> Column:
-    return F.when(a.family < b.family, -1).when(a.family > b.family, 1).otherwise(0)
-
-
 def scan_rows(cells: DataFrame, families: list[str] | None = None) -> DataFrame:
-    """``row_key, cells``: each row as family -> qualifier -> value, ordered by row key."""
+    """``row_key, cells``: each row as family -> qualifier -> value, ordered by row key.
+
+    The cells are range-partitioned by row key once: grouping by row key and
+    the final ordering both reuse that partitioning, so the scan costs one
+    shuffle after the per-cell aggregate. A row's cells are assembled into
+    nested maps inside one aggregate.
+    """
     if families is not None:
         cells = cells.filter(F.col("family").isin(families))
-    per_family = cells.groupBy("row_key", "family").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("qualifier", "value")))).alias("qualifiers")
-    )
-    per_row = per_family.groupBy("row_key").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("family", "qualifiers")), _by_family)).alias("cells")
+    n_parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cells.select("row_key", "family", "qualifier", "value").repartitionByRange(n_parts, "row_key")
+    entries = F.array_sort(F.collect_list(F.struct("family", "qualifier", "value")))
+    rows = ranged.groupBy("row_key").agg(entries.alias("_e"))
+    names = F.array_distinct(F.transform("_e", lambda e: e["family"]))
+    per_family = F.transform(
+        names,
+        lambda fam: F.map_from_entries(
+            F.transform(F.filter("_e", lambda e: e["family"] == fam), lambda e: F.struct(e["qualifier"], e["value"]))
+        ),
     )
-    return per_row.orderBy("row_key")
+    return rows.select("row_key", F.map_from_arrays(names, per_family).alias("cells")).sortWithinPartitions("row_key")
 
 
 def first_cell_per_family(cells: DataFrame) -> DataFrame:
