@@ -26,7 +26,11 @@ def message_texts(
 
 
 def stage_message_lines(spark: SparkSession, data_dir: str, files: int | None = None) -> str:
-    """Write every non-null message value as text lines; return the file glob."""
+    """Write every non-null message value as text lines; return the file glob.
+
+    ``files`` spreads the lines over that many files (one task each);
+    by default the distinct step's own partitions decide.
+    """
     out = run_dir(spark, "message-lines")
     texts = message_texts(spark, data_dir).filter(F.col("text").isNotNull()).select("text")
     write_text_lines(texts, out, files)
@@ -57,7 +61,8 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the message values over several text files, then read every line back."""
-    return read_text_lines(spark, stage_message_lines(spark, data_dir, files=4))
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return read_text_lines(spark, stage_message_lines(spark, data_dir, files=files))
 
 
 def line_tokens_space(spark: SparkSession, data_dir: str) -> DataFrame:
