@@ -38,6 +38,34 @@ def user_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_user_text(msgs).select("partition", "offset", "name", "id", "age")
 
 
+def user_text_fit_reasons(parsed: DataFrame) -> F.Column:
+    """Why a parsed user message does not fit {name, id, age}; empty when it fits."""
+    return F.array_compact(
+        F.array(
+            F.when(F.col("value").isNull(), F.lit("null_value")),
+            F.when(F.col("value").isNotNull() & F.col("id").isNull(), F.lit("bad_id")),
+            F.when(F.col("value").isNotNull() & F.col("age").isNull(), F.lit("bad_age")),
+        )
+    )
+
+
+def user_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited user messages that do not fit the basic schema, with the reasons."""
+    msgs = distinct_messages(load_table(spark, data_dir, "user_text_messages"), ["value"])
+    parsed = msgs.select("partition", "offset", "value", *parse_fields(utf8_text("value"), ",", USER_FIELDS))
+    checked = parsed.withColumn("reasons", user_text_fit_reasons(parsed))
+    return checked.filter(F.size("reasons") > 0).select(
+        "partition", "offset", utf8_text("value").alias("value_text"), "reasons"
+    )
+
+
+def avro_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the Avro user topic whose value is not one valid v1 datum, with the fault."""
+    msgs = distinct_messages(load_table(spark, data_dir, "user_avro_messages"), ["value"])
+    _, bad = decode_topic(msgs, USER_V1)
+    return bad.select("partition", "offset", "value", "error")
+
+
 def user_payloads(users: DataFrame) -> DataFrame:
     """``name, id, age, payload`` with payload ``name,id,age``."""
     return users.select("name", "id", "age", format_fields(["name", "id", "age"], ",").alias("payload"))
@@ -196,3 +224,16 @@ SELECT name, id, age, concat_ws(',', coalesce(name, ''), coalesce(CAST(id AS VAR
                                 coalesce(CAST(age AS VARCHAR), '')) AS payload
 FROM user_profiles
 """
+
+USER_TEXT_QUARANTINE_SQL = """
+SELECT partition, "offset", value_text, reasons FROM (
+  SELECT partition, "offset", value_text, list_filter([
+      CASE WHEN value IS NULL THEN 'null_value' END,
+      CASE WHEN value IS NOT NULL AND TRY_CAST(regexp_extract(split_part(value_text, ',', 2),
+           '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$', 1) AS BIGINT) IS NULL THEN 'bad_id' END,
+      CASE WHEN value IS NOT NULL AND TRY_CAST(regexp_extract(split_part(value_text, ',', 3),
+           '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$', 1) AS INTEGER) IS NULL THEN 'bad_age' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT DISTINCT topic, partition, "offset", value, decode(value) AS value_text FROM user_text_messages))
+WHERE len(reasons) > 0
+"""

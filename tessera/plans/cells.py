@@ -37,6 +37,11 @@ def cell_table_put(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/cells")
 
 
+def cell_put_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts addressed to a family the table does not declare; they change nothing."""
+    return applied_cells(spark, data_dir)[1]
+
+
 def cell_table_scan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as family -> qualifier -> latest value, in row-key order."""
     return scan_rows(applied_cells(spark, data_dir)[0])
@@ -121,3 +126,7 @@ SELECT encode(CAST(id AS VARCHAR)) AS row_key, family, qualifier, value, 1::BIGI
   SELECT id, 'address', 'pin', unhex(lpad(hex(user_address.pin), 16, '0')) FROM user_profiles)
 WHERE value IS NOT NULL
 """
+CELL_PUT_REJECTIONS_SQL = """
+SELECT row_key, family, qualifier, value, version FROM cell_puts
+WHERE family IS NULL OR family NOT IN ('personal', 'professional')
+"""

@@ -74,6 +74,11 @@ def batch_stamp_and_scale(
     return stamp_and_scale(changes, "load_ts", stamp, "amt", factor)
 
 
+def change_rows_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows with no record key: every keyed load and upsert rejects them."""
+    return _batches(spark, data_dir).filter(F.col("name").isNull()).select("batch_no", "name", "amt", "date", "ts")
+
+
 def build_replace_table(
     spark: SparkSession, data_dir: str, last_batch: int | None = None, require_newer: bool = False
 ) -> tuple[str, KeySpec]:
@@ -160,3 +165,4 @@ SELECT name, amt, date, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY date, name ORDER BY ts DESC, batch_no DESC) AS r FROM ({_PER_BATCH}))
 WHERE r = 1
 """
+CHANGE_ROWS_WITHOUT_KEY_SQL = "SELECT batch_no, name, amt, date, ts FROM upsert_batches WHERE name IS NULL"

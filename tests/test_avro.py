@@ -201,3 +201,23 @@ CASES = [
 def test_against_sql(spark, data_root, job, sql, which):
     d = f"{data_root}/{which}"
     assert_same_rows(job(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_user_text_quarantine_against_sql(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_same_rows(avro.user_text_quarantine(spark, d), d, avro.USER_TEXT_QUARANTINE_SQL)
+
+
+def test_avro_quarantine_is_the_complement(spark, odd_dir):
+    seen = {}
+    for m in pq.read_table(f"{odd_dir}/user_avro_messages.parquet").to_pylist():
+        seen.setdefault((m["topic"], m["partition"], m["offset"]), m)
+    want = set()
+    for m in seen.values():
+        try:
+            _decode_v1(m["value"] or b"")
+        except (ValueError, UnicodeDecodeError):
+            want.add((m["partition"], m["offset"]))
+    got = {(r.partition, r.offset) for r in avro.avro_topic_quarantine(spark, odd_dir).collect()}
+    assert got == want and len(got) > 0

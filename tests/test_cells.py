@@ -63,3 +63,9 @@ def test_dictionaries_join_both_ways(spark, odd_dir):
     assert joined.count() == n == rev.count()
     shifted = cells.key_id_dictionary(spark, odd_dir, start=100)
     assert shifted.agg(F.min("id")).first()[0] == 100
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_rejected_puts_against_sql(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_same_rows(cells.cell_put_rejections(spark, d), d, cells.CELL_PUT_REJECTIONS_SQL)
