@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -95,10 +95,16 @@ def split_load(checked: DataFrame, table_dir: str, strict: bool = False) -> Data
 
 
 def lookup(df: DataFrame, column: str, wanted: DataFrame | list) -> DataFrame:
-    """Rows whose ``column`` equals a wanted value exactly; each row at most once."""
-    spark: SparkSession = df.sparkSession
+    """Rows whose ``column`` equals a wanted value exactly; each row at most once.
+
+    A list of values becomes an ``IN`` filter that reaches the Parquet scan
+    (row groups whose statistics exclude every value are skipped) and needs
+    no shuffle; a DataFrame of values, whose size is not known up front,
+    becomes a semi join that adaptive execution plans after measuring it.
+    """
     if not isinstance(wanted, DataFrame):
-        wanted = spark.createDataFrame([(w,) for w in wanted], f"`{column}` string")
+        values = sorted({w for w in wanted if w is not None})
+        return df.filter(F.col(column).isin(values))
     keys = wanted.select(F.col(wanted.columns[0]).alias(column)).filter(F.col(column).isNotNull())
     return df.join(keys, on=column, how="left_semi")
 
