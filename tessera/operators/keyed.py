@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import shared_root
+
 
 @dataclass(frozen=True)
 class KeySpec:
@@ -127,6 +129,7 @@ def upsert_replace(
     # The merged partitions are checkpointed to the shared checkpoint folder
     # first: that fixes them before the table files they came from are
     # replaced, and cuts the lineage back to those files.
+    shared_root(spark)
     merged = _balanced(kept.unionByName(incoming), spec).checkpoint(eager=True)
     _write(merged, path, spec, "overwrite", dynamic=True, balance=False)
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shared_root
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -46,6 +48,7 @@ def ordered_row_number(
     but no group is ever held by a single task.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = _cols(group) + list(order)
     local = (
