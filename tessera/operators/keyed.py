@@ -94,9 +94,11 @@ def read_keyed(spark: SparkSession, path: str, spec: KeySpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
 
-def load_keyed(batch: DataFrame, path: str, spec: KeySpec, rejected_dir: str | None = None) -> None:
-    """Create or replace the table from one batch."""
-    _write(_prepare(batch, spec, rejected_dir), path, spec, "overwrite")
+def load_keyed(
+    batch: DataFrame, path: str, spec: KeySpec, rejected_dir: str | None = None, mode: str = "errorifexists"
+) -> None:
+    """Create the table from one batch (``mode="overwrite"`` replaces an earlier one)."""
+    _write(_prepare(batch, spec, rejected_dir), path, spec, mode)
 
 
 def upsert_replace(

@@ -78,7 +78,7 @@ def check_rules(df: DataFrame, rules: Rules) -> DataFrame:
     return checked.withColumn("reasons", reasons).drop(*extra)
 
 
-def split_load(checked: DataFrame, table_dir: str, strict: bool = False) -> DataFrame:
+def split_load(checked: DataFrame, table_dir: str, strict: bool = False, mode: str = "errorifexists") -> DataFrame:
     """Write accepted and rejected rows in one pass; return all rows as stored.
 
     Rows land under ``table_dir/accepted=true`` (the table) and
@@ -87,7 +87,7 @@ def split_load(checked: DataFrame, table_dir: str, strict: bool = False) -> Data
     """
     spark = checked.sparkSession
     staged = checked.withColumn("accepted", F.size("reasons") == 0)
-    staged.write.mode("overwrite").partitionBy("accepted").parquet(table_dir)
+    staged.write.mode(mode).partitionBy("accepted").parquet(table_dir)
     stored = spark.read.parquet(table_dir)
     if strict and not stored.filter(~F.col("accepted")).limit(1).isEmpty():
         raise ValueError(f"rows rejected by constraints; see {table_dir}/accepted=false")

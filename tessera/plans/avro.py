@@ -91,7 +91,7 @@ def user_profile_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "user-avro-encode")
     users = load_table(spark, data_dir, "user_profiles")
     fits, rejected = _non_null(users, ["name", "id", "age"])
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected")
+    rejected.write.parquet(f"{work}/rejected")
     return fits.select("id", to_avro_binary(F.struct("name", "id", "age"), USER_BASIC).alias("value"))
 
 
@@ -124,7 +124,7 @@ def avro_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "avro-upgrade")
     msgs = distinct_messages(load_table(spark, data_dir, "user_avro_messages"))
     rows, bad = decode_topic(msgs, USER_V1, USER_V2)
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
+    bad.write.parquet(f"{work}/quarantine")
     return rows.select("partition", "offset", "name", "uuid", "id", "age", "user_address")
 
 
@@ -144,7 +144,7 @@ def _v1_rows(users: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_v1_files(spark: SparkSession, data_dir: str, work: str) -> str:
     """Write every user row that fits v1 as Avro container files; set the rest aside."""
     fits, rejected = _v1_rows(load_table(spark, data_dir, "user_profiles"))
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected")
+    rejected.write.parquet(f"{work}/rejected")
     write_avro(fits, f"{work}/v1", USER_V1)
     return f"{work}/v1"
 
@@ -176,7 +176,7 @@ def avro_schema_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     users = load_table(spark, data_dir, "user_profiles")
     required = ["name", "id", "age", "user_address", "user_address.city", "user_address.house_no", "user_address.pin"]
     fits, rejected = _non_null(users, required)
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected")
+    rejected.write.parquet(f"{work}/rejected")
     write_avro(fits.select("name", "uuid", "id", "age", "user_address"), f"{work}/v2", USER_V2)
     return read_avro(spark, f"{work}/v2", USER_V1).select("name", "id", "age", "user_address")
 
@@ -198,7 +198,7 @@ def avro_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """v1 user records as JSON lines written to text files; rows with nulls are set aside."""
     work = run_dir(spark, "avro-json")
     fits, rejected = _v1_rows(load_table(spark, data_dir, "user_profiles"))
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected")
+    rejected.write.parquet(f"{work}/rejected")
     write_text_lines(user_json(fits), f"{work}/json")
     return read_text_lines(spark, f"{work}/json/part-*").select(F.col("value").alias("json"))
 

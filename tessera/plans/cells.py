@@ -32,8 +32,8 @@ def cell_table_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every put; write the resulting cell table and the rejected puts."""
     work = run_dir(spark, "cell-table")
     table, rejected = applied_cells(spark, data_dir)
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected")
-    table.write.mode("overwrite").parquet(f"{work}/cells")
+    rejected.write.parquet(f"{work}/rejected")
+    table.write.parquet(f"{work}/cells")
     return spark.read.parquet(f"{work}/cells")
 
 
@@ -77,7 +77,7 @@ def key_id_dictionary(spark: SparkSession, data_dir: str, start: int = 0) -> Dat
     """Dense ids for the distinct keys, in key order; the forward table is written."""
     work = run_dir(spark, "id-dictionary")
     forward = build_id_dictionary(load_table(spark, data_dir, "key_registry"), "key_text", start)
-    forward.write.mode("overwrite").parquet(f"{work}/forward")
+    forward.write.parquet(f"{work}/forward")
     return spark.read.parquet(f"{work}/forward")
 
 
@@ -85,7 +85,7 @@ def key_id_dictionary_reverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverse dictionary keyed by the id as decimal text; the reverse table is written."""
     work = run_dir(spark, "id-dictionary-reverse")
     forward = key_id_dictionary(spark, data_dir, 0)
-    reverse_dictionary(forward, "key_text").write.mode("overwrite").parquet(f"{work}/reverse")
+    reverse_dictionary(forward, "key_text").write.parquet(f"{work}/reverse")
     return spark.read.parquet(f"{work}/reverse")
 
 

@@ -48,7 +48,7 @@ def _keyed_changes(spark: SparkSession, data_dir: str, rejected_dir: str, last:
     changes = _batches(spark, data_dir)
     if last is not None:
         changes = changes.filter(F.col("batch_no") <= last)
-    changes.filter(F.col("name").isNull()).write.mode("overwrite").parquet(rejected_dir)
+    changes.filter(F.col("name").isNull()).write.parquet(rejected_dir)
     return changes.filter(F.col("name").isNotNull())
 
 
