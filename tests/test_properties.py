@@ -38,7 +38,7 @@ USERS = st.lists(
 
 @SETTINGS
 @given(USERS)
-def test_avro_encode_matches_reference_and_decodes_back(spark, users):
+def test_avro_encode_matches_python_encoder_and_decodes_back(spark, users):
     users = [(n.encode("utf-8", "surrogatepass").decode("utf-8", "replace"), i, a) for n, i, a in users]
     df = spark.createDataFrame(users, "name string, id long, age int")
     enc = df.select(to_avro_binary(F.struct("name", "id", "age"), USER_BASIC).alias("v"))
