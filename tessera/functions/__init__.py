@@ -1,0 +1,2 @@
+"""Column expressions: tokenizers, delimited and JSON codecs, and the bare
+Avro datum codec."""

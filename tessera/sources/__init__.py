@@ -1,0 +1,2 @@
+"""Sources and sinks: message topics (Parquet envelopes or Kafka), text,
+delimited and Avro files, and range-partitioned JDBC reads."""
