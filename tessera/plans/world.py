@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relations import Rules, check_rules, children_of, lookup, nest_children, split_load
 from tessera.session import load_table, run_dir
+from tessera.sources.relational import read_in_ranges
 
 # The seven values the continent column may hold.
 CONTINENTS = ["Asia", "Europe", "North America", "Africa", "Oceania", "Antarctica", "South America"]
@@ -128,13 +129,29 @@ def world_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def country_list_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_list_all(
+    spark: SparkSession,
+    data_dir: str,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
+    ranges: int = 8,
+) -> DataFrame:
     """Every country row with every column unchanged.
 
-    With a relational database, :func:`tessera.sources.relational.read_in_ranges`
-    reads the same table split into ranges of a numeric column.
+    Given ``jdbc_url``, the ``country`` table of that database is read in
+    ``ranges`` parallel ranges of ``population`` (bounds from the table's own
+    minimum and maximum, so no row is missed); otherwise the Parquet table in
+    ``data_dir`` is read.
     """
-    return load_table(spark, data_dir, "country").select(*COUNTRY_COLUMNS)
+    if jdbc_url is None:
+        return load_table(spark, data_dir, "country").select(*COUNTRY_COLUMNS)
+    props = jdbc_properties or {}
+    bounds = spark.read.jdbc(
+        jdbc_url, "(SELECT MIN(population) AS lo, MAX(population) AS hi FROM country) b", properties=props
+    ).first()
+    lo, hi = (bounds.lo or 0), (bounds.hi or 0)
+    table = read_in_ranges(spark, jdbc_url, "country", "population", lo, max(hi, lo + 1), ranges, props)
+    return table.select(*COUNTRY_COLUMNS)
 
 
 def country_json(country: DataFrame) -> DataFrame:
