@@ -221,3 +221,61 @@ def test_avro_quarantine_is_the_complement(spark, odd_dir):
             want.add((m["partition"], m["offset"]))
     got = {(r.partition, r.offset) for r in avro.avro_topic_quarantine(spark, odd_dir).collect()}
     assert got == want and len(got) > 0
+
+
+def _container_datums(path):
+    """Concatenated datum bytes of every block in an uncompressed Avro container file."""
+    buf = open(path, "rb").read()
+    assert buf[:4] == b"Obj\x01"
+    pos = 4
+
+    def rd_long():
+        nonlocal pos
+        shift = acc = 0
+        while True:
+            b = buf[pos]
+            pos += 1
+            acc |= (b & 0x7F) << shift
+            if not b & 0x80:
+                return (acc >> 1) ^ -(acc & 1)
+            shift += 7
+
+    while True:  # metadata map: blocks of (key, value) pairs ending with a zero count
+        n = rd_long()
+        if n == 0:
+            break
+        if n < 0:
+            n = -n
+            rd_long()
+        for _ in range(n):
+            for _ in range(2):
+                size = rd_long()
+                pos += size
+    sync = buf[pos : pos + 16]
+    pos += 16
+    out = b""
+    while pos < len(buf):
+        rd_long()
+        size = rd_long()
+        out += buf[pos : pos + size]
+        pos += size
+        assert buf[pos : pos + 16] == sync
+        pos += 16
+    return out
+
+
+def test_encoder_matches_the_java_avro_writer(spark, odd_dir, tmp_path):
+    import glob
+
+    fits, _ = avro._v1_rows(spark.read.parquet(f"{odd_dir}/user_profiles.parquet"))
+    one = fits.coalesce(1)
+    path = str(tmp_path / "v1")
+    (
+        one.write.format("org.apache.spark.sql.avro.AvroFileFormat")
+        .option("avroSchema", json.dumps(USER_V1))
+        .option("compression", "uncompressed")
+        .save(path)
+    )
+    java_bytes = b"".join(_container_datums(f) for f in sorted(glob.glob(f"{path}/part-*.avro")))
+    ours = b"".join(bytes(r.v) for r in one.select(to_avro_binary(F.struct(*one.columns), USER_V1).alias("v")).collect())
+    assert len(ours) > 0 and ours == java_bytes
