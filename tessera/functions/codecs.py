@@ -17,7 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]*"
-_INTEGER = f"^{_ASCII_SPACE}([+-]?[0-9]+){_ASCII_SPACE}$"
+# Anchored with \A and \z: "$" would also match before a final line terminator.
+_INTEGER = f"\\A{_ASCII_SPACE}([+-]?[0-9]+){_ASCII_SPACE}\\z"
 
 
 def _col(c: Column | str) -> Column:

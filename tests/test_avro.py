@@ -279,3 +279,15 @@ def test_encoder_matches_the_java_avro_writer(spark, odd_dir, tmp_path):
     java_bytes = b"".join(_container_datums(f) for f in sorted(glob.glob(f"{path}/part-*.avro")))
     ours = b"".join(bytes(r.v) for r in one.select(to_avro_binary(F.struct(*one.columns), USER_V1).alias("v")).collect())
     assert len(ours) > 0 and ours == java_bytes
+
+
+def test_parse_fields_edge_cases(spark):
+    from tessera.functions.codecs import parse_fields
+
+    rows = ["a, 12 ,+3", "a,12\u0085,3", "a,1.5,x", "a;1;2", "a,99999999999999999999,2147483648", "a,1", ",5,30", ""]
+    df = spark.createDataFrame([(r,) for r in rows], "t string")
+    got = [tuple(r) for r in df.select(*parse_fields("t", ",", avro.USER_FIELDS)).collect()]
+    assert got == [
+        ("a", 12, 3), ("a", None, 3), ("a", None, None), ("a;1;2", None, None), ("a", None, None),
+        ("a", 1, None), ("", 5, 30), ("", None, None),
+    ]
