@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tessera.functions.avro import USER_BASIC, from_avro_binary, to_avro_binary
 from tessera.functions.text import alnum_tokens, space_tokens, word_tokens
 from tessera.operators.ids import build_id_dictionary
+from tessera.operators.keyed import KeySpec, load_keyed, read_keyed, upsert_keep_existing, upsert_replace
+from tessera.plans.keyed import ROW_SCHEMA
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -75,3 +77,59 @@ def test_tokenizers_match_python(spark, texts):
         assert r.s == _space(r.t)
         assert r.w == [w for w in re.split(r"[^A-Za-z0-9_]+", r.t.lower()) if w]
         assert r.a == [w for w in re.split(r"[ \r\n]", r.t) if re.fullmatch(r"[A-Za-z0-9]+", w)]
+
+
+ROW = st.tuples(
+    st.sampled_from(["k1", "k2", "K1", "k3", None]),
+    st.integers(0, 3),
+    st.sampled_from(["2024-11-0", "2024-11-1", "2024-11-10"]),
+    st.integers(0, 4),
+)
+BATCHES = st.lists(st.lists(ROW, max_size=6), min_size=1, max_size=3)
+
+
+def _model(batches, mode):
+    """Plain-Python state after applying batches in order; rows are (name, amt, date, ts)."""
+    state = {}
+    for rows in batches:
+        rows = [r for r in rows if r[0] is not None]
+        if mode == "keep":
+            chosen = {}
+            for r in rows:
+                if r[0] not in chosen or (r[3], r[1], r[2]) > (chosen[r[0]][3], chosen[r[0]][1], chosen[r[0]][2]):
+                    chosen[r[0]] = r
+            for name, r in chosen.items():
+                state.setdefault(name, r)
+            continue
+        chosen = {}
+        for r in rows:
+            ident = (r[2], r[0])
+            if ident not in chosen or (r[3], r[1]) > (chosen[ident][3], chosen[ident][1]):
+                chosen[ident] = r
+        for ident, r in chosen.items():
+            if mode == "newest" and ident in state and r[3] < state[ident][3]:
+                continue
+            state[ident] = r
+    return sorted(state.values())
+
+
+@SETTINGS
+@given(BATCHES, st.sampled_from(["replace", "newest", "keep"]))
+def test_keyed_upserts_match_model_and_replays_change_nothing(spark, tmp_path_factory, batches, mode):
+    spec = (
+        KeySpec("name", ("ts", "amt", "date"), None, ROW_SCHEMA)
+        if mode == "keep"
+        else KeySpec("name", ("ts", "amt"), "date", ROW_SCHEMA)
+    )
+    path = str(tmp_path_factory.mktemp("keyed") / "t")
+    frames = [spark.createDataFrame([(n, a, d, t) for n, a, d, t in b], ROW_SCHEMA) for b in batches]
+    steps = frames + [frames[-1]]
+    for i, df in enumerate(steps):
+        if i == 0:
+            load_keyed(df, path, spec)
+        elif mode == "keep":
+            upsert_keep_existing(spark, df, path, spec)
+        else:
+            upsert_replace(spark, df, path, spec, require_newer=(mode == "newest"))
+    got = sorted(tuple(r) for r in read_keyed(spark, path, spec).collect())
+    assert got == _model(batches, mode)
