@@ -115,6 +115,7 @@ def spark_type(t) -> T.DataType:
 
 
 def is_nullable(t) -> bool:
+    """Whether a schema is a ``[null, T]`` union."""
     return _nullable_branch(t) is not None
 
 

@@ -60,6 +60,7 @@ def json_string(c: Column | str) -> Column:
 
 
 def json_value(c: Column | str, kind: str) -> Column:
+    """A JSON value: a string literal for ``kind == "string"``, plain decimal text otherwise."""
     if kind == "string":
         return json_string(c)
     return _col(c).cast("string")

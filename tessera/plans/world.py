@@ -36,6 +36,7 @@ COUNTRY_COLUMNS = [
 
 
 def country_rules() -> Rules:
+    """Not-null, length, continent and unique-code rules of the country table."""
     return Rules(
         not_null=["code", "name", "continent", "region", "surface_area", "population", "local_name",
                   "government_form", "code2"],
@@ -47,6 +48,7 @@ def country_rules() -> Rules:
 
 
 def city_rules(country: DataFrame) -> Rules:
+    """Not-null, length, unique-id and country-link rules of the city table."""
     return Rules(
         not_null=["id", "name", "country_code", "district", "population"],
         max_length={"country_code": 3},
@@ -57,6 +59,7 @@ def city_rules(country: DataFrame) -> Rules:
 
 
 def language_rules(country: DataFrame) -> Rules:
+    """Not-null, official-flag, composite-key and country-link rules of the language table."""
     return Rules(
         not_null=["country_code", "language", "is_official", "percentage"],
         max_length={"country_code": 3},
@@ -191,10 +194,12 @@ def language_view(langs: DataFrame) -> DataFrame:
 
 
 def city_entity_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city row in the city entity's shape."""
     return city_view(load_table(spark, data_dir, "city"))
 
 
 def language_entity_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every language row in the language entity's shape."""
     return language_view(load_table(spark, data_dir, "country_language"))
 
 
