@@ -119,20 +119,22 @@ def upsert_replace(
     if spec.partition:
         touched = incoming.select(spec.partition).distinct()
         stored = stored.join(touched, on=spec.partition, how="left_semi")
+    # One full outer join on the identity decides every row: the incoming
+    # row wins unless newest-wins is on and it is older than the stored one.
+    inc = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in spec.columns])
+    on = [F.col(k) == F.col(f"_in_{k}") for k in spec.identity]
+    joined = stored.join(inc, on=on, how="full_outer")
+    has_incoming = F.col(f"_in_{spec.key}").isNotNull()
+    take = has_incoming
     if require_newer:
         first = spec.order[0]
-        current = stored.select(*spec.identity, F.col(first).alias("_stored"))
-        incoming = (
-            incoming.join(current, on=spec.identity, how="left")
-            .filter(F.col("_stored").isNull() | (F.col(first) >= F.col("_stored")))
-            .drop("_stored")
-        )
-    kept = stored.join(incoming.select(*spec.identity), on=spec.identity, how="left_anti")
+        take = has_incoming & (F.col(spec.key).isNull() | (F.col(f"_in_{first}") >= F.col(first)))
+    merged_rows = joined.select(*[F.when(take, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) for c in spec.columns])
     # The merged partitions are checkpointed to the shared checkpoint folder
     # first: that fixes them before the table files they came from are
     # replaced, and cuts the lineage back to those files.
     shared_root(spark)
-    merged = _balanced(kept.unionByName(incoming), spec).checkpoint(eager=True)
+    merged = _balanced(merged_rows, spec).checkpoint(eager=True)
     _write(merged, path, spec, "overwrite", dynamic=True, balance=False)
 
 
