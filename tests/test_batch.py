@@ -87,3 +87,15 @@ def test_named_udf_keeps_nulls(spark):
     register_scalar(spark, "double_int", double_int32, "int")
     df = spark.createDataFrame([(1,), (None,), (-6,)], "x int")
     assert [r.d for r in df.select(call_named("double_int", "x").alias("d")).collect()] == [2, None, -12]
+
+
+def test_quoted_delimited_round_trip_keeps_separators(spark, tmp_path):
+    from tessera.sources.files import read_delimited, write_delimited
+
+    # Made-up rows with separators, quotes and line breaks inside text.
+    rows = [("a,b", 1), ('say "hi"', 2), ("two\nlines", 3), (None, 4), ("", 5)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    write_delimited(df, str(tmp_path / "q"), sep=",", quoted=True)
+    back = read_delimited(spark, str(tmp_path / "q"), sep=",", quoted=True)
+    got = {r.n: r.t for r in back.collect()}
+    assert got == {1: "a,b", 2: 'say "hi"', 3: "two\nlines", 4: None, 5: ""}
