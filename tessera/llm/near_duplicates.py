@@ -66,8 +66,15 @@ def _frequencies(documents: DataFrame, size: int) -> Broadcast:
     return documents.sparkSession.sparkContext.broadcast(table)
 
 
-def _ordered_sets(levels: Broadcast, size: int, percent: int):
-    """A function for ``mapInArrow``: each text's set of shingles, rare ones first, and the length of its prefix."""
+SETS = "doc_id long, n_shingles long, print long, shingles array<long>"
+
+
+def _ordered_sets(levels: Broadcast, size: int, percent: int, wanted: Broadcast | None = None):
+    """A function for ``mapInArrow``: each text's set of shingles in the common order, rare ones first.
+
+    Only the prefix that decides which documents meet; with ``wanted``, a
+    bitmap of doc_ids, the whole sets of those documents.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +86,17 @@ def _ordered_sets(levels: Broadcast, size: int, percent: int):
                 cuts = np.cumsum(np.bincount(text, minlength=len(chunk.offsets) - 1))[:-1]
                 sets = [np.unique(x) for x in np.split(ranks[order], cuts)]
                 counts = np.array([len(x) for x in sets])
-                flat = np.concatenate(sets)
-                prefix = counts - -(-counts * percent // 100) + 1
-                ends = np.concatenate(([0], np.cumsum(mix(flat), dtype=np.uint64)))[np.concatenate(([0], np.cumsum(counts)))]
+                ends = np.concatenate(([0], np.cumsum(mix(np.concatenate(sets)), dtype=np.uint64)))[np.concatenate(([0], np.cumsum(counts)))]
+                ids, prints, kept = batch.column("doc_id")[chunk.rows], np.diff(ends).view(np.int64), np.arange(len(sets))
+                if wanted is not None:
+                    kept = np.flatnonzero(held(wanted.value, ids.to_numpy().view(np.uint64)) & (counts > 0))
+                    sets = [sets[i] for i in kept]
+                else:
+                    sets = [x[: len(x) - -(-len(x) * percent // 100) + 1] for x in sets]
+                flat = np.concatenate([*sets, ranks[:0]])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[chunk.rows], pa.array(counts), pa.array(np.diff(ends).view(np.int64)), pa.array(np.where(counts, prefix, 0)), lists(flat.view(np.int64), counts)],
-                    ["doc_id", "n_shingles", "print", "n_prefix", "shingles"],
+                    [ids.take(pa.array(kept)), pa.array(counts[kept]), pa.array(prints[kept]), lists(flat.view(np.int64), [len(x) for x in sets])],
+                    ["doc_id", "n_shingles", "print", "shingles"],
                 )
 
     return scan
@@ -169,24 +181,22 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     levels = _frequencies(documents, size)
-    sets = saved(
-        documents.mapInArrow(_ordered_sets(levels, size, percent), "doc_id long, n_shingles long, print long, n_prefix long, shingles array<long>"), "shingles"
-    )
+    sets = saved(documents.mapInArrow(_ordered_sets(levels, size, percent), SETS), "prefixes")
     whole = sets.where("n_shingles > 0")
     classes = whole.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("node"))
 
-    prefixes = whole.select(F.explode(F.slice("shingles", F.lit(1), F.col("n_prefix").cast("int"))).alias("shingle"))
+    prefixes = whole.select(F.explode("shingles").alias("shingle"))
     table = bitmap(prefixes.groupBy("shingle").count().where("count > 1"), "shingle")
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flat = batch.column("prefix").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            flat = batch.column("shingles").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             hit = held(table.value, flat)
-            row = np.repeat(np.arange(batch.num_rows), batch.column("prefix").value_lengths().to_numpy(zero_copy_only=False))[hit]
+            row = np.repeat(np.arange(batch.num_rows), batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False))[hit]
             yield pa.RecordBatch.from_arrays([batch.column("n_shingles").take(pa.array(row)), batch.column("print").take(pa.array(row)), pa.array(flat[hit].view(np.int64))], ["n_shingles", "print", "shingle"])
 
     postings = (
-        whole.select("n_shingles", "print", F.slice("shingles", F.lit(1), F.col("n_prefix").cast("int")).alias("prefix"))
+        whole.select("n_shingles", "print", "shingles")
         .mapInArrow(shared, "n_shingles long, print long, shingle long")
         .distinct()
         .join(classes, ["n_shingles", "print"])
@@ -195,11 +205,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     postings = saved(postings, "postings")
     meets = postings.join(postings.groupBy("shingle").agg(F.min("node").alias("least")), "shingle").where("node != least").select("node", "least")
     clusters = components(meets)
-    members = clusters.union(clusters.select("component", "component").distinct())
-
+    members = saved(
+        clusters.union(clusters.select("component", "component").distinct())
+        .toDF("doc_id", "cluster")
+        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id"),
+        "members",
+    )
     compared = saved(
-        whole.join(members.toDF("doc_id", "cluster"), "doc_id")
-        .join(classes.select("n_shingles", "print", F.col("node").alias("doc_id")), ["n_shingles", "print", "doc_id"], "left_semi")
+        documents.mapInArrow(_ordered_sets(levels, size, percent, bitmap(members, "doc_id")), SETS)
+        .join(members, ["doc_id", "n_shingles", "print"])
         .select(F.col("doc_id").alias("node"), "cluster", "n_shingles", "shingles"),
         "clusters",
     )
