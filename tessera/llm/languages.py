@@ -76,11 +76,11 @@ def identify(rows: DataFrame, letters: Letters) -> DataFrame:
     Needs the columns text, declared (a language code), suffix and host; any
     of them may be null and then counts as a value of its own without weight.
     ``language`` is null if the text has no letters or fits evenly
-    distributed letter sequences better than any known language. All other
-    columns stay.
+    distributed letter sequences better than any known language. The text is
+    left out, all other columns stay.
     """
     if not letters.names:
-        return rows.withColumns({"language": F.lit(None).cast("string"), "certainty": F.lit(0.0)})
+        return rows.drop("text").withColumns({"language": F.lit(None).cast("string"), "certainty": F.lit(0.0)})
     shared = rows.sparkSession.sparkContext.broadcast(letters.logs.T.copy())
     kept = [c for c in rows.columns if c not in ("text", "language", "certainty")]
 
