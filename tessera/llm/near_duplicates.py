@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -200,10 +200,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         .mapInArrow(shared, "n_shingles long, print long, shingle long")
         .distinct()
         .join(classes, ["n_shingles", "print"])
-        .select("shingle", "node")
+        .select("shingle", "n_shingles", "node")
+    )
+    # Among the sets of a shingle by size, no pair across a gap can be similar.
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "node")
+    meets = (
+        postings.withColumns({"smaller": F.lag("n_shingles").over(by_size), "other": F.lag("node").over(by_size)})
+        .where(F.col("smaller") * 100 >= F.col("n_shingles") * percent)
+        .select("node", "other")
     )
-    postings = saved(postings, "postings")
-    meets = postings.join(postings.groupBy("shingle").agg(F.min("node").alias("least")), "shingle").where("node != least").select("node", "least")
     clusters = components(meets)
     members = saved(
         clusters.union(clusters.select("component", "component").distinct())
@@ -211,18 +216,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         .join(classes.withColumnRenamed("node", "doc_id"), "doc_id"),
         "members",
     )
-    compared = saved(
-        documents.mapInArrow(_ordered_sets(levels, size, percent, bitmap(members, "doc_id")), SETS)
-        .join(members, ["doc_id", "n_shingles", "print"])
-        .select(F.col("doc_id").alias("node"), "cluster", "n_shingles", "shingles"),
-        "clusters",
-    )
-    blocks = compared.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     pairs = (
-        compared.join(blocks, "cluster")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        documents.mapInArrow(_ordered_sets(levels, size, percent, bitmap(members, "doc_id")), SETS)
+        .join(members.join(blocks, "cluster"), ["doc_id", "n_shingles", "print"])
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "shingles")
+        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", F.col("doc_id").alias("node"), "shingles")
     )
     links = pairs.groupBy("cluster", "low", "high").applyInPandas(_compare(percent), "a long, b long")
     # Rows that repeat a doc_id tie their texts together.
