@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tessera.llm.hashing import WHITE_SPACE, Chunk, alphabet, chunks, lists, words
+from tessera.llm.hashing import WHITE_SPACE, alphabet, chunks, lists, words
 from tessera.llm.tables import saved
 from tessera.session import load_table
 
@@ -27,7 +27,7 @@ CLASSES = 512
 STATES = 8
 END = CLASSES
 FREQUENT_WORDS = 1 << 18
-CHUNK = 1 << 24
+TOGETHER = 1 << 21
 
 
 class Chain(NamedTuple):
@@ -48,6 +48,30 @@ class Model(NamedTuple):
     types: int
 
 
+class Tokens(NamedTuple):
+    """The word hashes of consecutive texts: rows ``first`` and on, text i from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    first: int
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    @property
+    def classes(self) -> np.ndarray:
+        return ((self.hashes >> np.uint64(32)) % np.uint64(CLASSES)).astype(np.int64)
+
+
+def _tokens(texts: pa.Array) -> Iterator[Tokens]:
+    """The words of a column, about ``TOGETHER`` at once, so that few long texts do not set the pace."""
+    first, hashes, bounds = 0, [], [np.zeros(1, np.int64)]
+    for chunk in chunks(texts):
+        found = words(chunk, LETTERS)
+        hashes.append(found.hashes)
+        bounds.append(found.bounds[1:] + bounds[-1][-1])
+        if bounds[-1][-1] >= TOGETHER or chunk.rows.stop == len(texts):
+            yield Tokens(first, np.concatenate(hashes), np.concatenate(bounds))
+            first, hashes, bounds = chunk.rows.stop, [], [np.zeros(1, np.int64)]
+
+
 class Sequences(NamedTuple):
     """Texts as symbols in the order of time: first symbols of all texts, then second ones.
 
@@ -59,8 +83,9 @@ class Sequences(NamedTuple):
     active: np.ndarray
 
 
-def _sequences(hashes: np.ndarray, bounds: np.ndarray) -> Sequences:
+def _sequences(found: Tokens) -> Sequences:
     """The word classes of each text, followed by the end symbol."""
+    bounds = found.bounds
     lengths = np.diff(bounds) + 1
     order = np.argsort(-lengths, kind="stable")
     sizes = lengths[order]
@@ -68,7 +93,7 @@ def _sequences(hashes: np.ndarray, bounds: np.ndarray) -> Sequences:
     step = np.arange(sizes.sum()) - np.repeat(begins, sizes)
     source = np.repeat(bounds[:-1][order], sizes) + step
     last = step == np.repeat(sizes - 1, sizes)
-    classes = np.append((hashes >> np.uint64(32)) % np.uint64(CLASSES), 0).astype(np.int16)
+    classes = np.append(found.classes, 0).astype(np.int16)
     symbols = np.where(last, END, classes[np.where(last, 0, source)])
     by_time = np.argsort(step.astype(np.uint16) if len(step) and step.max() < 65536 else step, kind="stable")
     return Sequences(symbols[by_time], np.repeat(order, sizes)[by_time], np.bincount(step))
@@ -139,8 +164,8 @@ def _sums(texts: DataFrame, cells: int, count) -> np.ndarray:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells)
         for batch in batches:
-            for chunk in chunks(batch.column("text"), CHUNK):
-                total += count(chunk)
+            for found in _tokens(batch.column("text")):
+                total += count(found)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "value"])
 
@@ -164,9 +189,8 @@ def train(texts: DataFrame, rounds: int = 2) -> Model:
     sizes = {r[0]: r[1:] for r in vocabulary.groupBy(class_of).agg(F.sum("n"), F.count("*")).collect()}
     n_texts = texts.count()
 
-    def pairs(chunk: Chunk) -> np.ndarray:
-        found = words(chunk, LETTERS)
-        classes = np.insert(((found.hashes >> np.uint64(32)) % np.uint64(CLASSES)).astype(np.int64), found.bounds[1:], END)
+    def pairs(found: Tokens) -> np.ndarray:
+        classes = np.insert(found.classes, found.bounds[1:], END)
         inside = classes[:-1] != END
         return np.bincount(classes[:-1][inside] * (CLASSES + 1) + classes[1:][inside], minlength=(CLASSES + 1) ** 2)
 
@@ -174,9 +198,8 @@ def train(texts: DataFrame, rounds: int = 2) -> Model:
     shapes = [STATES, STATES * STATES, STATES * (CLASSES + 1)]
     for _ in range(rounds):
 
-        def counts(chunk: Chunk, chain: Chain = chain) -> np.ndarray:
-            found = words(chunk, LETTERS)
-            return np.concatenate([c.ravel() for c in expected_counts(chain, _sequences(found.hashes, found.bounds))])
+        def counts(found: Tokens, chain: Chain = chain) -> np.ndarray:
+            return np.concatenate([c.ravel() for c in expected_counts(chain, _sequences(found))])
 
         start, move, emit = np.split(_sums(texts, sum(shapes), counts), np.cumsum(shapes)[:-1])
         chain = _normalised(Chain(start, move.reshape(STATES, STATES), emit.reshape(STATES, -1)))
@@ -212,21 +235,19 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = table.value
         for batch in batches:
-            for chunk in chunks(batch.column("text"), CHUNK):
-                found = words(chunk, LETTERS)
-                texts = len(found.counts)
-                text = np.repeat(np.arange(texts), found.counts)
+            for found in _tokens(batch.column("text")):
+                lengths = np.diff(found.bounds)
+                texts = len(lengths)
+                text = np.repeat(np.arange(texts), lengths)
                 place = np.searchsorted(known, found.hashes)
                 here = np.append(known, 0)[place] == found.hashes
                 here &= place < len(known)
-                given = _sequences(found.hashes, found.bounds)
-                classes = ((found.hashes >> np.uint64(32)) % np.uint64(CLASSES)).astype(np.int64)
-                likelihood = log_likelihood(chain, given, texts) - np.bincount(text, class_sizes[classes], minlength=texts)
-                rows = batch.slice(chunk.first, texts)
+                likelihood = log_likelihood(chain, _sequences(found), texts) - np.bincount(text, class_sizes[found.classes], minlength=texts)
+                rows = batch.slice(found.first, texts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(rows.column(c) for c in [*kept, "_row"]),
-                        pa.array(found.counts + 1),
+                        pa.array(lengths + 1),
                         pa.array(np.bincount(text[here], minlength=texts)),
                         pa.array(np.bincount(text, np.where(here, logs[place], 0), minlength=texts), pa.float64()),
                         pa.array(likelihood, pa.float64()),
