@@ -26,8 +26,11 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_fields(text: Column | str, sep: str, fields: list[tuple[str, str]]) -> list[Column]:
-    """Columns for ``fields`` = [(name, 'string' | 'int' | 'bigint'), ...] read by position."""
-    parts = F.split(_col(text), sep, -1)
+    """Columns for ``fields`` = [(name, 'string' | 'int' | 'bigint'), ...] read by position.
+
+    ``sep`` is taken literally.
+    """
+    parts = F.split(_col(text), f"\\Q{sep}\\E", -1)
     out = []
     for i, (name, kind) in enumerate(fields):
         raw = F.get(parts, i)

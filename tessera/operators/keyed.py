@@ -82,8 +82,7 @@ def _balanced(df: DataFrame, spec: KeySpec) -> DataFrame:
 
 def _write(df: DataFrame, path: str, spec: KeySpec, mode: str, dynamic: bool = False, balance: bool = True) -> None:
     writer = (_balanced(df, spec) if balance else df).write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if spec.partition:
         writer = writer.partitionBy(spec.partition)
     writer.parquet(path)
@@ -117,8 +116,10 @@ def upsert_replace(
     incoming = _prepare(batch, spec, rejected_dir)
     stored = read_keyed(spark, path, spec)
     if spec.partition:
-        touched = incoming.select(spec.partition).distinct()
-        stored = stored.join(touched, on=spec.partition, how="left_semi")
+        # Literal values prune the scan whatever join is planned; a batch
+        # touches no more partitions than the driver lists anyway.
+        touched = [r[0] for r in incoming.select(spec.partition).distinct().collect()]
+        stored = stored.filter(F.col(spec.partition).isin([t for t in touched if t is not None]) | (F.col(spec.partition).isNull() & F.lit(None in touched)))
     # One full outer join on the identity decides every row: the incoming
     # row wins unless newest-wins is on and it is older than the stored one.
     inc = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in spec.columns])

@@ -128,7 +128,6 @@ def reduce_by_key(
     def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
-            pdf = pdf[pdf[value].notna()]
             for k, grp in pdf.groupby(key, dropna=False, sort=False):
                 vals = grp[value].to_numpy()
                 part = _fold(vals, fn)
@@ -149,5 +148,7 @@ def reduce_by_key(
         )
 
     partials = df.select(F.col(key).cast("string").alias(key), F.col(value).cast(value_type).alias(value))
+    # A null beside integers would turn the whole batch into floating-point numbers.
+    partials = partials.filter(F.col(value).isNotNull())
     partials = partials.mapInPandas(fold_partition, partial_schema)
     return partials.groupBy(key).applyInPandas(fold_key, f"`{key}` string, result {value_type}, pairs bigint")

@@ -49,7 +49,10 @@ def _keyed_changes(spark: SparkSession, data_dir: str, rejected_dir: str, last:
     if last is not None:
         changes = changes.filter(F.col("batch_no") <= last)
     changes.filter(F.col("name").isNull()).write.parquet(rejected_dir)
-    return changes.filter(F.col("name").isNotNull())
+    # One folder per batch, so that each upsert reads only its own rows.
+    staged = f"{rejected_dir}-others"
+    changes.filter(F.col("name").isNotNull()).repartition("batch_no").write.partitionBy("batch_no").parquet(staged)
+    return changes.sparkSession.read.schema(changes.schema).parquet(staged)
 
 
 def _batch_numbers(changes: DataFrame, last: int | None) -> list[int]:
@@ -90,7 +93,7 @@ def build_replace_table(
     for i, n in enumerate(numbers):
         batch = changes.filter(F.col("batch_no") == n)
         if i == 0:
-            load_keyed(batch, table, BY_DATE)
+            load_keyed(batch, table, BY_DATE, mode="overwrite")
         else:
             upsert_replace(spark, batch, table, BY_DATE, require_newer)
     return table, BY_DATE
@@ -128,7 +131,7 @@ def keyed_table_upsert_keep_existing(spark: SparkSession, data_dir: str) -> Data
     for i, n in enumerate(_batch_numbers(changes, None)):
         batch = changes.filter(F.col("batch_no") == n)
         if i == 0:
-            load_keyed(batch, table, BY_NAME)
+            load_keyed(batch, table, BY_NAME, mode="overwrite")
         else:
             upsert_keep_existing(spark, batch, table, BY_NAME)
     return read_keyed(spark, table, BY_NAME)

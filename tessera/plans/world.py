@@ -152,7 +152,7 @@ def country_list_all(
     bounds = spark.read.jdbc(
         jdbc_url, "(SELECT MIN(population) AS lo, MAX(population) AS hi FROM country) b", properties=props
     ).first()
-    lo, hi = (bounds.lo or 0), (bounds.hi or 0)
+    lo, hi = (bound or 0 for bound in bounds)  # by position: databases differ in the case of names
     table = read_in_ranges(spark, jdbc_url, "country", "population", lo, max(hi, lo + 1), ranges, props)
     return table.select(*COUNTRY_COLUMNS)
 

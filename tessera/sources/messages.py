@@ -84,16 +84,29 @@ def stream_topic(
     return reader.parquet(topic_dir)
 
 
-def as_envelope(df: DataFrame, topic: str) -> DataFrame:
-    """Shape ``key``/``value`` columns (binary or text) as outgoing messages."""
+def as_envelope(df: DataFrame, topic: str, batch_id: int = 0) -> DataFrame:
+    """Shape ``key``/``value`` columns (binary or text) as message envelopes.
+
+    The writing task's number is the partition. Offsets count its rows from
+    ``batch_id * 2**33``, so batches with different ids never share a message
+    id, and a batch that is written again uses the same range. The timestamp
+    is the time of writing.
+    """
     key = F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary")
     return df.select(
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        (F.lit(batch_id * 2**33) + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(1).alias("timestamp_type"),
     )
 
 
-def write_topic_batch(df: DataFrame, topic_dir: str, topic: str) -> None:
-    """Publish a batch DataFrame with ``key``/``value`` columns to a file topic."""
-    as_envelope(df, topic).write.mode("append").parquet(topic_dir)
+def write_topic_batch(df: DataFrame, topic_dir: str, topic: str, batch_id: int = 0) -> None:
+    """Publish a batch DataFrame with ``key``/``value`` columns to a file topic.
+
+    Further batches for the same topic need a ``batch_id`` of their own.
+    """
+    as_envelope(df, topic, batch_id).write.mode("append").parquet(topic_dir)

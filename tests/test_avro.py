@@ -291,3 +291,10 @@ def test_parse_fields_edge_cases(spark):
         ("a", 12, 3), ("a", None, 3), ("a", None, None), ("a;1;2", None, None), ("a", None, None),
         ("a", 1, None), ("", 5, 30), ("", None, None),
     ]
+
+
+def test_separators_are_literal(spark):
+    from tessera.functions.codecs import parse_fields
+
+    df = spark.createDataFrame([("ab|1|2",)], "t string")
+    assert tuple(df.select(*parse_fields("t", "|", avro.USER_FIELDS)).first()) == ("ab", 1, 2)

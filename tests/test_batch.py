@@ -34,18 +34,19 @@ def test_delimited_scan_infers_types(spark, odd_dir):
     assert dict(df.dtypes) == {"name": "string", "department": "string", "salary": "int"}
 
 
-def test_salary_fixture(spark):
-    # The 13-row pipe-delimited example: two exact duplicates at 3000 and a tie at 4100.
-    rows = [
-        ("Ann", "Sales", 3000), ("Bob", "Sales", 4100), ("Cid", "Sales", 4600), ("Ann", "Sales", 3000),
-        ("Dan", "Sales", 4100), ("Eve", "Finance", 3000), ("Fay", "Finance", 3300), ("Gus", "Finance", 3900),
-        ("Hal", "Marketing", 2000), ("Ivy", "Marketing", 2100), ("Jon", "Marketing", 2300),
-        ("Kim", "Marketing", 2500), ("Lea", "Marketing", 3000),
-    ]
+def test_ties_and_repeated_rows_get_numbers_of_their_own(spark):
+    # Made-up crews: one row occurs three times, and two people earn the same.
+    rows = [("Orla", "Dock", 700)] * 3 + [("Pim", "Dock", 900), ("Noor", "Dock", 900), ("Quy", "Mill", 100), ("Rui", None, 50)]
     df = spark.createDataFrame(rows, "name string, department string, salary int")
-    got = ordered_row_number(df, ["department"], [F.col("salary"), F.col("name")], partitions=5)
-    sales = sorted((r.rank, r.name, r.salary) for r in got.filter("department = 'Sales'").collect())
-    assert sales == [(1, "Ann", 3000), (2, "Ann", 3000), (3, "Bob", 4100), (4, "Dan", 4100), (5, "Cid", 4600)]
+    got = ordered_row_number(df, ["department"], [F.col("salary"), F.col("name")], partitions=3)
+    dock = sorted((r.rank, r.name) for r in got.filter("department = 'Dock'").collect())
+    assert dock == [(1, "Orla"), (2, "Orla"), (3, "Orla"), (4, "Noor"), (5, "Pim")]
+    assert [r.rank for r in got.filter("department IS NULL OR department = 'Mill'").collect()] == [1, 1]
+
+
+def test_fold_keeps_large_integers_beside_nulls(spark):
+    df = spark.createDataFrame([("k", 2**53 + 1), ("k", None)], "key string, value long")
+    assert [tuple(r) for r in reduce_by_key(df, "key", "value", lambda a, b: a + b).collect()] == [("k", 2**53 + 1, 1)]
 
 
 def test_global_numbering_is_dense_and_partition_independent(spark):
@@ -96,6 +97,6 @@ def test_quoted_delimited_round_trip_keeps_separators(spark, tmp_path):
     rows = [("a,b", 1), ('say "hi"', 2), ("two\nlines", 3), (None, 4), ("", 5)]
     df = spark.createDataFrame(rows, "t string, n int")
     write_delimited(df, str(tmp_path / "q"), sep=",", quoted=True)
-    back = read_delimited(spark, str(tmp_path / "q"), sep=",", quoted=True)
+    back = read_delimited(spark, str(tmp_path / "q"), sep=",", quoted=True, multi_line=True)
     got = {r.n: r.t for r in back.collect()}
     assert got == {1: "a,b", 2: 'say "hi"', 3: "two\nlines", 4: None, 5: ""}
