@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import duckdb
@@ -32,10 +33,35 @@ SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 VISIBLE = (np.arange(256) > 32) & (np.arange(256) != 127)
 PIECES_AT_ONCE = 50_000
 KEPT_PIECES = 1_500_000
+WORD_BYTES = 64
 
-# A merge whose result can take part in a merge of lower rank is done alone; of
-# the others, all occurrences in a piece that do not overlap are done at once.
-ENCODE = """
+# Words: the leftmost pair of least rank is merged at each step. One window gives
+# every token what stands around it, so a step is one sort and one join.
+ENCODE_WORDS = """
+WITH RECURSIVE steps AS (
+    SELECT piece, place, token, m.rank::BIGINT * 4294967296 + place AS pair, 0 AS step
+    FROM (SELECT *, lead(token) OVER (PARTITION BY piece ORDER BY place) AS next_token FROM bytes) s
+    LEFT JOIN merges m ON s.token = m.first AND s.next_token = m.second
+    UNION ALL
+    SELECT piece, place, s.token, m.rank::BIGINT * 4294967296 + place, step + 1
+    FROM (
+        SELECT piece, place, step,
+            if(pair = least, pair >> 32, token)::INT AS token,
+            CASE WHEN pair = least THEN second_token WHEN next_pair = least THEN least >> 32 ELSE next_token END::INT AS next_token
+        FROM (
+            SELECT *, min(pair) OVER (PARTITION BY piece) AS least, lag(pair) OVER places AS last_pair, lead(pair) OVER places AS next_pair,
+                lead(token) OVER places AS next_token, lead(token, 2) OVER places AS second_token
+            FROM steps WINDOW places AS (PARTITION BY piece ORDER BY place)
+        )
+        WHERE least IS NOT NULL AND last_pair IS DISTINCT FROM least
+    ) s LEFT JOIN merges m ON s.token = m.first AND s.next_token = m.second
+)
+SELECT piece, token FROM steps JOIN (SELECT piece, max(step) AS step FROM steps GROUP BY piece) USING (piece, step)
+ORDER BY piece, place
+"""
+# Long pieces, such as lines of dashes: a merge whose result can take part in a
+# merge of lower rank is done alone; of the others, all occurrences in a piece that do not overlap are done at once.
+ENCODE_LONG = """
 WITH RECURSIVE steps AS (
     SELECT piece, place, token, 0 AS step FROM bytes
     UNION ALL
@@ -102,25 +128,28 @@ class Codec:
         self.ids = np.zeros(0, np.uint32)
 
     def _merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces in a row, and how many each has."""
+        """The ids of all pieces, given from short to long, in a row, and how many each has."""
         ids, counts = [], []
-        for i in range(0, len(pieces), PIECES_AT_ONCE):
-            some = pieces[i : i + PIECES_AT_ONCE]
+        words = bisect_right(pieces, WORD_BYTES, key=len)
+        blocks = [(ENCODE_WORDS, i, min(i + PIECES_AT_ONCE, words)) for i in range(0, words, PIECES_AT_ONCE)]
+        blocks += [(ENCODE_LONG, i, i + PIECES_AT_ONCE) for i in range(words, len(pieces), PIECES_AT_ONCE)]
+        for query, begin, end in blocks:
+            some = pieces[begin:end]
             sizes = np.array([len(p) for p in some])
             self.db.register(
                 "bytes",
                 pa.table({"piece": np.repeat(np.arange(len(some), dtype=np.int32), sizes), "place": np.arange(sizes.sum(), dtype=np.int32), "token": self.single[np.frombuffer(b"".join(some), np.uint8)]}),
             )
-            found = self.db.execute(ENCODE).fetchnumpy()
+            found = self.db.execute(query).fetchnumpy()
             ids.append(found["token"].astype(np.uint32))
             counts.append(np.bincount(found["piece"], minlength=len(some)))
         return np.concatenate([*ids, self.ids[:0]]), np.concatenate([*counts, self.at[:0]])
 
     def _learn(self, hashes: np.ndarray, units: list[bytes]) -> None:
         """Encode units that are not known yet."""
-        pieces = [self.split(u.decode()) for u in units]
-        distinct = {p: i for i, p in enumerate(dict.fromkeys(p for ps in pieces for p in ps))}
-        ids, counts = self._merge([p.encode() for p in distinct])
+        pieces = [[p.encode() for p in self.split(u.decode())] for u in units]
+        distinct = {p: i for i, p in enumerate(sorted({p for ps in pieces for p in ps}, key=len))}
+        ids, counts = self._merge(list(distinct))
         starts = np.cumsum(counts) - counts
         flat = np.array([distinct[p] for ps in pieces for p in ps], np.int64)
         each = np.array([len(ps) for ps in pieces], np.int64)
