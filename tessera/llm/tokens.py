@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BYTES = alphabet(b"", fold_case=False).value
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 VISIBLE = (np.arange(256) > 32) & (np.arange(256) != 127)
-PIECES_AT_ONCE = 50_000
+PIECES_AT_ONCE = 10_000
 KEPT_PIECES = 1_500_000
 WORD_BYTES = 64
 
