@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import ordered_row_number
 from tessera.operators.udfs import reduce_by_key
 from tessera.plans import batch, text
+from tessera.sources.files import read_delimited, write_delimited
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -91,8 +92,6 @@ def test_named_udf_keeps_nulls(spark):
 
 
 def test_quoted_delimited_round_trip_keeps_separators(spark, tmp_path):
-    from tessera.sources.files import read_delimited, write_delimited
-
     # Made-up rows with separators, quotes and line breaks inside text.
     rows = [("a,b", 1), ('say "hi"', 2), ("two\nlines", 3), (None, 4), ("", 5)]
     df = spark.createDataFrame(rows, "t string, n int")
@@ -100,3 +99,16 @@ def test_quoted_delimited_round_trip_keeps_separators(spark, tmp_path):
     back = read_delimited(spark, str(tmp_path / "q"), sep=",", quoted=True, multi_line=True)
     got = {r.n: r.t for r in back.collect()}
     assert got == {1: "a,b", 2: 'say "hi"', 3: "two\nlines", 4: None, 5: ""}
+
+
+def test_quoted_file_is_read_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "quoted")
+    spark.range(5000).selectExpr("id", "concat('a, b ', id) AS name").coalesce(1).write.option("header", "true").csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        read = read_delimited(spark, path, sep=",", schema="id long, name string", quoted=True)
+        assert read.rdd.getNumPartitions() > 1
+        assert read.where("name = concat('a, b ', id)").distinct().count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
