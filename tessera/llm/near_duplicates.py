@@ -203,11 +203,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         .select("shingle", "n_shingles", "node")
     )
     # Among the sets of a shingle by size, no pair across a gap can be similar.
+    # Every run between gaps is a star around its first set, which takes few rounds to connect.
     by_size = Window.partitionBy("shingle").orderBy("n_shingles", "node")
+    after_gap = F.coalesce(F.lag("n_shingles").over(by_size) * 100 < F.col("n_shingles") * percent, F.lit(True))
     meets = (
-        postings.withColumns({"smaller": F.lag("n_shingles").over(by_size), "other": F.lag("node").over(by_size)})
-        .where(F.col("smaller") * 100 >= F.col("n_shingles") * percent)
-        .select("node", "other")
+        postings.withColumn("first", F.when(after_gap, F.col("node")))
+        .withColumn("first", F.last("first", ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .select("node", "first")
     )
     clusters = components(meets)
     members = saved(
