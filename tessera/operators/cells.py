@@ -94,6 +94,26 @@ def scan_rows(cells: DataFrame, families: list[str] | None = None) -> DataFrame:
     return rows.select("row_key", F.map_from_arrays(names, per_family).alias("cells")).sortWithinPartitions("row_key")
 
 
+def int32_value(c: Column | str) -> Column:
+    """The integer held by 4 big-endian two's-complement bytes; null for any other length."""
+    value = F.col(c) if isinstance(c, str) else c
+    unsigned = F.conv(F.hex(F.substring(value, 1, 4)), 16, 10).cast("long")
+    signed = F.when(unsigned >= 2**31, unsigned - 2**32).otherwise(unsigned)
+    return F.when(F.length(value) == 4, signed).cast("int")
+
+
+def cells_to_columns(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per row key, each column holding the value bytes of one (family, qualifier).
+
+    A row without that cell has null there. ``cells`` holds each cell once.
+    """
+    picked = [
+        F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.col("value"))).alias(name)
+        for name, (family, qualifier) in columns.items()
+    ]
+    return cells.groupBy("row_key").agg(*picked)
+
+
 def first_cell_per_family(cells: DataFrame) -> DataFrame:
     """Per row and family, the lowest qualifier (UTF-8 byte order) and its value."""
     first = F.min(F.struct("qualifier", "value")).alias("_first")

@@ -137,6 +137,23 @@ def keyed_table_upsert_keep_existing(spark: SparkSession, data_dir: str) -> Data
     return read_keyed(spark, table, BY_NAME)
 
 
+def keyed_table_changes_since(spark: SparkSession, data_dir: str, since: int = 9) -> DataFrame:
+    """Rows of the replacing table last written after batch ``since``, so that a copy can catch up.
+
+    A later batch always replaces the stored row, so the change log alone
+    says which batch wrote each row: one grouped pass finds the changes
+    without replaying the upserts. ``is_new`` tells inserts from updates.
+    Upserting the result into the table as of ``since`` gives the final table.
+    """
+    changes = _batches(spark, data_dir).filter(F.col("name").isNotNull())
+    written = changes.groupBy("date", "name").agg(
+        F.max(F.struct("batch_no", "ts", "amt")).alias("last"), F.min("batch_no").alias("first")
+    )
+    return written.filter(F.col("last.batch_no") > since).select(
+        "name", "last.amt", "date", "last.ts", "last.batch_no", (F.col("first") > since).alias("is_new")
+    )
+
+
 _PER_BATCH = """
   SELECT batch_no, name, date, arg_max(amt, (ts, amt)) AS amt, max(ts) AS ts
   FROM upsert_batches WHERE name IS NOT NULL GROUP BY batch_no, name, date
@@ -169,3 +186,10 @@ SELECT name, amt, date, ts FROM (
 WHERE r = 1
 """
 CHANGE_ROWS_WITHOUT_KEY_SQL = "SELECT batch_no, name, amt, date, ts FROM upsert_batches WHERE name IS NULL"
+KEYED_TABLE_CHANGES_SINCE_SQL = f"""
+SELECT name, amt, date, ts, batch_no, first_batch > 9 AS is_new FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, name ORDER BY batch_no DESC) AS r,
+    min(batch_no) OVER (PARTITION BY date, name) AS first_batch
+  FROM ({_PER_BATCH}))
+WHERE r = 1 AND batch_no > 9
+"""

@@ -93,6 +93,57 @@ def country_language_constrained_load(spark: SparkSession, data_dir: str, strict
     return stored.select("country_code", "language", "is_official", "percentage", "reasons")
 
 
+def _accepted(spark: SparkSession, data_dir: str, table: str, rules: Rules) -> DataFrame:
+    """Rows of ``table`` that keep its rules; the others are stored beside them with their reasons."""
+    checked = check_rules(load_table(spark, data_dir, table), rules)
+    return split_load(checked, run_dir(spark, f"{table}-accepted")).where(F.col("accepted").cast("boolean"))
+
+
+def country_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid country's capital, cities and official languages, from valid rows only.
+
+    Cities and languages are grouped per country before they are joined, so
+    neither multiplies the other.
+    """
+    raw = load_table(spark, data_dir, "country")
+    country = _accepted(spark, data_dir, "country", country_rules())
+    city = _accepted(spark, data_dir, "city", city_rules(raw))
+    language = _accepted(spark, data_dir, "country_language", language_rules(raw))
+    capitals = city.select(F.col("id").alias("capital"), F.col("name").alias("capital_name"))
+    # The greatest population wins, then the lowest id.
+    largest = F.max(F.struct("population", -F.col("id").cast("long"), "name"))
+    cities = city.groupBy(F.col("country_code").alias("code")).agg(
+        F.count(F.lit(1)).alias("cities"), F.sum("population").alias("city_population"), largest["name"].alias("largest_city")
+    )
+    official = language.where("is_official = 'T'").groupBy(F.col("country_code").alias("code"))
+    languages = official.agg(F.array_sort(F.collect_list("language")).alias("official_languages"))
+    return (
+        country.select("code", "name", "population", "capital")
+        .join(capitals, "capital", "left")
+        .join(cities, "code", "left")
+        .join(languages, "code", "left")
+        .select(
+            "code", "name", "population", "capital_name",
+            F.coalesce("cities", F.lit(0).cast("long")).alias("cities"),
+            F.coalesce("city_population", F.lit(0).cast("long")).alias("city_population"),
+            "largest_city",
+            F.coalesce("official_languages", F.array().cast("array<string>")).alias("official_languages"),
+        )
+    )
+
+
+def language_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated speakers of each language over all valid countries, and how many countries list it."""
+    raw = load_table(spark, data_dir, "country")
+    country = _accepted(spark, data_dir, "country", country_rules()).select(F.col("code").alias("country_code"), "population")
+    language = _accepted(spark, data_dir, "country_language", language_rules(raw)).where("percentage BETWEEN 0 AND 100")
+    return language.join(country, "country_code").groupBy("language").agg(
+        F.sum(F.col("population") * F.col("percentage") / 100).alias("speakers"),
+        F.count(F.lit(1)).alias("countries"),
+        F.count_if(F.col("is_official") == "T").alias("official_in"),
+    )
+
+
 def _orphans(child: DataFrame, country: DataFrame) -> DataFrame:
     codes = country.select(F.col("code").alias("country_code")).filter(F.col("country_code").isNotNull())
     return child.filter(F.col("country_code").isNotNull()).join(codes, on="country_code", how="left_anti")
@@ -339,3 +390,27 @@ SELECT c.code, c.name,
             FROM country_language l WHERE l.country_code = c.code), []) AS languages
 FROM country c
 """
+_ACCEPTED = f"""
+  countries AS (SELECT * FROM country WHERE code IN (
+    SELECT code FROM ({COUNTRY_CONSTRAINED_LOAD_SQL}) WHERE len(reasons) = 0)),
+  languages AS (SELECT * FROM country_language WHERE (country_code, language) IN (
+    SELECT (country_code, language) FROM ({COUNTRY_LANGUAGE_CONSTRAINED_LOAD_SQL}) WHERE len(reasons) = 0))
+"""
+COUNTRY_REPORT_SQL = f"""
+WITH {_ACCEPTED},
+  cities AS (SELECT * FROM city WHERE id IN (SELECT id FROM ({CITY_CONSTRAINED_LOAD_SQL}) WHERE len(reasons) = 0))
+SELECT code, name, population, (SELECT any_value(c.name) FROM cities c WHERE c.id = k.capital) AS capital_name,
+  (SELECT count(*) FROM cities c WHERE c.country_code = k.code) AS cities,
+  (SELECT coalesce(sum(c.population), 0)::BIGINT FROM cities c WHERE c.country_code = k.code) AS city_population,
+  (SELECT arg_max(c.name, (c.population, -c.id)) FROM cities c WHERE c.country_code = k.code) AS largest_city,
+  (SELECT coalesce(list(l.language ORDER BY l.language), []) FROM languages l
+   WHERE l.country_code = k.code AND l.is_official = 'T') AS official_languages
+FROM countries k
+"""
+LANGUAGE_SPEAKERS_SQL = f"""
+WITH {_ACCEPTED}
+SELECT language, sum(population * percentage / 100) AS speakers, count(*) AS countries,
+  count(*) FILTER (is_official = 'T') AS official_in
+FROM languages JOIN countries ON code = country_code
+WHERE percentage BETWEEN 0 AND 100 GROUP BY language
+"""

@@ -12,6 +12,7 @@ from tessera.sources.files import read_delimited, write_delimited
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (batch.carrier_month_punctuality, batch.CARRIER_MONTH_PUNCTUALITY_SQL),
     (batch.salary_rank_in_department, batch.SALARY_RANK_SQL),
     (batch.salary_lowest_three_per_department, batch.SALARY_LOWEST_THREE_SQL),
     (batch.salary_highest_three_per_department, batch.SALARY_HIGHEST_THREE_SQL),

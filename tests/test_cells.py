@@ -1,13 +1,19 @@
 """Wide-column cells and id dictionaries."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import int32_bytes, int64_bytes, put_cells, scan_rows
+from tessera.operators.cells import int32_bytes, int32_value, int64_bytes, put_cells, scan_rows
+from tessera.operators.ids import extend_id_dictionary
 from tessera.plans import cells
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (cells.cell_table_incremental_puts, cells.CELL_TABLE_PUT_SQL),
+    (cells.cell_table_to_columns, cells.CELL_TABLE_TO_COLUMNS_SQL),
+    (cells.key_id_dictionary_daily, cells.KEY_ID_DICTIONARY_DAILY_SQL),
     (cells.cell_table_put, cells.CELL_TABLE_PUT_SQL),
     (cells.cell_first_qualifier_per_family, cells.CELL_FIRST_QUALIFIER_PER_FAMILY_SQL),
     (cells.cell_table_scan_rows, cells.CELL_TABLE_SCAN_ROWS_SQL),
@@ -69,3 +75,21 @@ def test_dictionaries_join_both_ways(spark, odd_dir):
 def test_rejected_puts_against_sql(spark, data_root, which):
     d = f"{data_root}/{which}"
     assert_same_rows(cells.cell_put_rejections(spark, d), d, cells.CELL_PUT_REJECTIONS_SQL)
+
+
+def test_integers_of_wrong_length_are_null(spark):
+    values = [b"\x00\x00\x01\x02", b"\xff\xff\xff\xfe", b"\x80\x00\x00\x00", b"", b"\x01", b"\x00" * 20, None]
+    df = spark.createDataFrame([(v,) for v in values], "value binary")
+    assert [r[0] for r in df.select(int32_value("value")).collect()] == [258, -2, -(2**31), None, None, None, None]
+
+
+def test_stored_ids_never_change(spark, tmp_path):
+    def add(day, *keys):
+        rows = spark.createDataFrame([(k,) for k in keys], "key string")
+        extend_id_dictionary(rows, "key", dt.date(2024, 1, day), str(tmp_path / "ids"))
+        return {r.key: (r.id, r.first_day.day) for r in spark.read.parquet(str(tmp_path / "ids")).collect()}
+
+    assert add(1, "m", "c", "c", None) == {"c": (0, 1), "m": (1, 1)}
+    both = {"c": (0, 1), "m": (1, 1), " c": (2, 2), "a": (3, 2)}
+    assert add(2, "a", "m", " c") == both
+    assert add(1, "m", "c") == both

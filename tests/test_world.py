@@ -10,6 +10,8 @@ from tessera.plans import world
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (world.country_report, world.COUNTRY_REPORT_SQL),
+    (world.language_speakers, world.LANGUAGE_SPEAKERS_SQL),
     (world.country_constrained_load, world.COUNTRY_CONSTRAINED_LOAD_SQL),
     (world.city_constrained_load, world.CITY_CONSTRAINED_LOAD_SQL),
     (world.country_language_constrained_load, world.COUNTRY_LANGUAGE_CONSTRAINED_LOAD_SQL),
