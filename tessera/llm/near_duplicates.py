@@ -26,7 +26,7 @@ from tessera.session import load_table
 
 LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 SKETCH_BITS = 21
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 19
 STRETCHES = 16
 
 
@@ -219,9 +219,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         "members",
     )
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    # A stored table has a known size, so Spark need not shuffle the whole sets to meet a small one.
+    placed = saved(members.join(blocks, "cluster"), "placed")
     pairs = (
         documents.mapInArrow(_ordered_sets(levels, size, percent, bitmap(members, "doc_id")), SETS)
-        .join(members.join(blocks, "cluster"), ["doc_id", "n_shingles", "print"])
+        .join(placed, ["doc_id", "n_shingles", "print"])
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", F.col("doc_id").alias("node"), "shingles")
