@@ -8,8 +8,9 @@ assembled as hex text and turned into binary with ``unhex``, so encoding
 stays in the JVM and in generated code.
 
 Decoding needs a cursor over the bytes, which no built-in expression has,
-so it runs as an Arrow-batched pandas function with a small reader limited
-to what these schemas use: records, string, int, long and nullable unions.
+so it runs as a pandas function that moves one cursor per datum through a
+whole Arrow batch at once. It is limited to what these schemas use: records,
+string, int, long and nullable unions.
 It validates every value: a truncated datum, bytes left over, an invalid
 union branch, an out-of-range int or invalid UTF-8 marks the row as bad
 instead of failing the job.
@@ -25,7 +26,9 @@ from __future__ import annotations
 import copy
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,10 +197,6 @@ def to_avro_binary(record: Column, schema: dict) -> Column:
 # ---------------------------------------------------------------- decoding
 
 
-class _Bad(Exception):
-    pass
-
-
 @dataclass(frozen=True)
 class _Leaf:
     path: tuple[str, ...]
@@ -227,84 +226,103 @@ def _leaves(t, path=()) -> list[_Leaf]:
     raise AvroSchemaError(f"unsupported Avro type {t!r}")
 
 
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    while True:
-        if pos >= len(buf):
-            raise _Bad("truncated")
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise _Bad("varint too long")
-    acc &= (1 << 64) - 1
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _compile(t):
-    """A reader ``(buf, pos, out) -> pos`` appending leaf values to ``out``."""
+class _Datums:
+    """A batch of datums, the read position in each, and the first fault found in each."""
+
+    def __init__(self, values: pa.Array):
+        filled = values.fill_null(b"")
+        _, offsets, data = filled.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[filled.offset : filled.offset + len(filled) + 1] if len(filled) else np.zeros(1, np.int64)
+        self.data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+        self.faults = np.full(len(filled), None, object)
+
+    def longs(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one integer from each of ``rows``; returns the rows that hold one, and its value."""
+        total = np.zeros(len(rows), np.uint64)
+        valid = np.ones(len(rows), bool)
+        more = np.arange(len(rows))
+        # 64 bits take at most ten bytes of seven bits.
+        for shift in range(0, 70, 7):
+            short = self.at[rows[more]] >= self.end[rows[more]]
+            self.faults[rows[more[short]]] = "truncated"
+            valid[more[short]] = False
+            more = more[~short]
+            byte = self.data[self.at[rows[more]]]
+            self.at[rows[more]] += 1
+            total[more] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            more = more[byte >= 0x80]
+            if not len(more):
+                break
+        self.faults[rows[more]] = "varint too long"
+        valid[more] = False
+        values = (total >> np.uint64(1)) ^ (np.uint64(0) - (total & np.uint64(1)))
+        return rows[valid], values[valid].view(np.int64)
+
+    def strings(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one string from each of ``rows``; returns the rows that hold one, and its text."""
+        rows, sizes = self.longs(rows)
+        fits = (sizes >= 0) & (sizes <= self.end[rows] - self.at[rows])
+        self.faults[rows[~fits]] = "bad string length"
+        rows, sizes = rows[fits], sizes[fits]
+        ends = np.cumsum(sizes)
+        flat = np.arange(sizes.sum()) + np.repeat(self.at[rows] - (ends - sizes), sizes)
+        self.at[rows] += sizes
+        buffers = [None, pa.py_buffer(np.concatenate(([0], ends)).astype(np.int64)), pa.py_buffer(self.data[flat])]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
+        valid = np.ones(len(rows), bool)
+        valid[_invalid_utf8(texts)] = False
+        self.faults[rows[~valid]] = "invalid utf-8"
+        texts = texts.filter(pa.array(valid)).cast(pa.large_string())
+        return rows[valid], texts.to_numpy(zero_copy_only=False)
+
+
+def _invalid_utf8(texts: pa.Array, first: int = 0) -> list[int]:
+    """Positions of invalid texts, found by halving the ranges that hold one."""
+    try:
+        texts.cast(pa.large_string())
+        return []
+    except pa.ArrowInvalid:
+        half = len(texts) // 2
+        return _invalid_utf8(texts[:half], first) + _invalid_utf8(texts[half:], first + half) if half else [first]
+
+
+def _read(datums: _Datums, t, rows: np.ndarray, leaves: list) -> np.ndarray:
+    """Read type ``t`` from each of ``rows`` and return the rows without a fault.
+
+    Appends the rows and values of every leaf to ``leaves``.
+    """
     nb = _nullable_branch(t)
     if nb:
-        null_i, val_i, inner = nb
-        inner_read = _compile(inner)
-
-        def read_union(buf, pos, out):
-            idx, pos = _read_long(buf, pos)
-            if idx == null_i:
-                out.append(None)
-                return pos
-            if idx != val_i:
-                raise _Bad("bad union branch")
-            return inner_read(buf, pos, out)
-
-        return read_union
+        null_branch, value_branch, inner = nb
+        rows, branch = datums.longs(rows)
+        datums.faults[rows[(branch != null_branch) & (branch != value_branch)]] = "bad union branch"
+        filled = _read(datums, inner, rows[branch == value_branch], leaves)
+        return np.union1d(rows[branch == null_branch], filled)
     if isinstance(t, dict) and t.get("type") == "record":
-        readers = [_compile(f["type"]) for f in t["fields"]]
-
-        def read_record(buf, pos, out):
-            for r in readers:
-                pos = r(buf, pos, out)
-            return pos
-
-        return read_record
+        for f in t["fields"]:
+            rows = _read(datums, f["type"], rows, leaves)
+        return rows
     if isinstance(t, dict):
-        return _compile(t["type"])
-    if t == "long":
-
-        def read_long(buf, pos, out):
-            v, pos = _read_long(buf, pos)
-            out.append(v)
-            return pos
-
-        return read_long
+        return _read(datums, t["type"], rows, leaves)
+    rows, values = datums.strings(rows) if t == "string" else datums.longs(rows)
     if t == "int":
+        fits = (values >= -(2**31)) & (values < 2**31)
+        datums.faults[rows[~fits]] = "int out of range"
+        rows, values = rows[fits], values[fits]
+    leaves.append((rows, values))
+    return rows
 
-        def read_int(buf, pos, out):
-            v, pos = _read_long(buf, pos)
-            if not -(2**31) <= v < 2**31:
-                raise _Bad("int out of range")
-            out.append(v)
-            return pos
 
-        return read_int
-    if t == "string":
-
-        def read_string(buf, pos, out):
-            n, pos = _read_long(buf, pos)
-            if n < 0 or pos + n > len(buf):
-                raise _Bad("bad string length")
-            try:
-                out.append(buf[pos : pos + n].decode("utf-8"))
-            except UnicodeDecodeError as e:
-                raise _Bad("invalid utf-8") from e
-            return pos + n
-
-        return read_string
-    raise AvroSchemaError(f"unsupported Avro type {t!r}")
+def _column(kind: str, size: int, rows: np.ndarray, values: np.ndarray) -> pd.Series:
+    """A column of ``size`` rows that holds ``values`` at ``rows`` and null elsewhere."""
+    if kind == "string":
+        column = np.full(size, None, object)
+        column[rows] = values
+        return pd.Series(column, dtype=object)
+    column, missing = np.zeros(size, np.int32 if kind == "int" else np.int64), np.ones(size, bool)
+    column[rows], missing[rows] = values, False
+    return pd.Series(pd.arrays.IntegerArray(column, missing))
 
 
 def _decoded_struct_type(leaves: list[_Leaf]) -> T.StructType:
@@ -314,33 +332,17 @@ def _decoded_struct_type(leaves: list[_Leaf]) -> T.StructType:
 
 def _decoder(schema: dict):
     leaves = _leaves(schema)
-    reader = _compile(schema)
-    dtypes = {"string": object, "int": "Int32", "long": "Int64"}
-    out_type = _decoded_struct_type(leaves)
 
-    @pandas_udf(out_type)
+    @pandas_udf(_decoded_struct_type(leaves))
     def decode(values: pd.Series) -> pd.DataFrame:
-        cols: list[list] = [[] for _ in leaves]
-        errors: list = []
-        for v in values:
-            if v is None or len(v) == 0:
-                row, err = None, "empty" if v is not None else "null"
-            else:
-                buf = bytes(v)
-                row = []
-                try:
-                    end = reader(buf, 0, row)
-                    err = None if end == len(buf) else "bytes left over"
-                except _Bad as e:
-                    err = str(e)
-                if err is not None:
-                    row = None
-            for i, c in enumerate(cols):
-                c.append(None if row is None else row[i])
-            errors.append(err)
-        frame = {leaf.column: pd.Series(cols[i], dtype=dtypes[leaf.kind]) for i, leaf in enumerate(leaves)}
-        frame["_error"] = pd.Series(errors, dtype=object)
-        return pd.DataFrame(frame)
+        given = pa.array(values, pa.large_binary(), from_pandas=True)
+        datums, found = _Datums(given), []
+        datums.faults[datums.at == datums.end] = "empty"
+        datums.faults[given.is_null().to_numpy(zero_copy_only=False)] = "null"
+        rows = _read(datums, schema, np.flatnonzero(datums.at < datums.end), found)
+        datums.faults[rows[datums.at[rows] < datums.end[rows]]] = "bytes left over"
+        columns = {leaf.column: _column(leaf.kind, len(given), *f) for leaf, f in zip(leaves, found)}
+        return pd.DataFrame(columns | {"_error": pd.Series(datums.faults, dtype=object)})
 
     return decode, leaves
 

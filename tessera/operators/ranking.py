@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from tessera.session import shared_root
 
+# The most (task, group) offsets that are broadcast, a few MB.
+BROADCAST_OFFSETS = 100_000
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -68,6 +71,10 @@ def ordered_row_number(
     cond = F.col("_pid") == F.col("_opid")
     for i, g in enumerate(group):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_og{i}"))
+    # Sent to every task, the offsets spare the data rows a second shuffle. Without groups there is
+    # one row per task; groups can be many, so their number is checked.
+    if not group or stats.count() <= BROADCAST_OFFSETS:
+        renamed = F.broadcast(renamed)
     numbered = local.join(renamed, on=cond, how="inner").drop("_opid", *[f"_og{i}" for i in range(len(group))])
     rank = F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(start)
     if start == 1 and rank_col == "rank":

@@ -76,6 +76,26 @@ def test_bad_datums_are_flagged(spark):
     assert errors[5] is None and tuple(got[5].d.datum) == ("ab", 5, 7)
 
 
+def test_every_fault_is_named_in_a_mixed_batch(spark):
+    schema = {"type": "record", "name": "r", "fields": [{"name": "n", "type": ["null", "int"]}, {"name": "s", "type": "string"}]}
+    cases = [
+        (b"\x00\x02a", None),
+        (b"\x02\x0a\x00", None),
+        (b"\x04\x0a\x00", "bad union branch"),
+        (b"\x02" + _zz(2**31) + b"\x00", "int out of range"),
+        (b"\x00\x01", "bad string length"),
+        (b"\x00\x08ab", "bad string length"),
+        (b"\xff" * 11, "varint too long"),
+        (b"\xff" * 9, "truncated"),
+        (b"\x00\x06\xed\xa0\x80", "invalid utf-8"),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases * 50)], "i int, v binary").coalesce(1)
+    got = df.select("i", from_avro_binary(F.col("v"), schema).alias("d")).orderBy("i").collect()
+    assert [r.d.error for r in got] == [c[1] for c in cases] * 50
+    assert [tuple(r.d.datum) for r in got[:2]] == [(None, "a"), (5, "")]
+    assert all(r.d.datum is None for r in got if r.d.error)
+
+
 def test_reader_without_default_fails_early():
     reader = json.loads(json.dumps(USER_V2))
     del reader["fields"][1]["default"]
