@@ -86,7 +86,9 @@ def _ordered_sets(levels: Broadcast, size: int, percent: int, wanted: Broadcast
                 cuts = np.cumsum(np.bincount(text, minlength=len(chunk.offsets) - 1))[:-1]
                 sets = [np.unique(x) for x in np.split(ranks[order], cuts)]
                 counts = np.array([len(x) for x in sets])
-                ends = np.concatenate(([0], np.cumsum(mix(np.concatenate(sets)), dtype=np.uint64)))[np.concatenate(([0], np.cumsum(counts)))]
+                # Sums modulo 2**64 are exact, so a set's print does not depend on the texts around it.
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(np.concatenate(sets)), dtype=np.uint64)))
+                ends = sums[np.concatenate(([0], np.cumsum(counts)))]
                 ids, prints, kept = batch.column("doc_id")[chunk.rows], np.diff(ends).view(np.int64), np.arange(len(sets))
                 if wanted is not None:
                     kept = np.flatnonzero(held(wanted.value, ids.to_numpy().view(np.uint64)) & (counts > 0))

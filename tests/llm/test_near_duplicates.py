@@ -1,11 +1,13 @@
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.llm.near_duplicates import _similar, near_duplicate_groups, near_duplicates
+from tessera.llm.near_duplicates import SKETCH_BITS, _ordered_sets, _similar, near_duplicate_groups, near_duplicates
 
 
 def shingles(text):
@@ -62,6 +64,19 @@ def test_odd_rows(spark):
     assert near_duplicates(rows.limit(0)).collect() == []
 
 
+def test_prints_do_not_depend_on_how_texts_are_dealt_into_batches():
+    texts = [" ".join(f"w{i * j % 97}" for j in range(40 + i)) for i in range(50)] * 4
+    rows = pa.RecordBatch.from_arrays([pa.array(range(200), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    scan = _ordered_sets(SimpleNamespace(value=np.zeros(1 << SKETCH_BITS, np.uint8)), 5, 75)
+
+    def prints(size):
+        return [p for b in scan(rows.slice(at, size) for at in range(0, 200, size)) for p in b.column("print").to_pylist()]
+
+    whole = prints(200)
+    assert whole == prints(1) == prints(7)
+    assert whole == whole[:50] * 4 and len(set(whole)) == 50
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=9), st.integers(1, 8))
 def test_links_connect_what_all_pairs_connect(sets, cut):
