@@ -50,10 +50,15 @@ def _grams(chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_letters(labelled: DataFrame) -> Letters:
-    """Count letter sequences per language over about ``LABELLED_ROWS`` rows of ``text`` and ``language``."""
+    """Count letter sequences per language over rows of ``text`` and ``language``.
+
+    Each language is sampled at a rate of its own, about ``LABELLED_ROWS``
+    different texts, so a rare language is taken whole however large the table.
+    """
     labelled = labelled.select("text", "language").dropna()
-    every = max(1, labelled.count() // LABELLED_ROWS)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+    # Copies of a text are sampled together, so only different texts count.
+    rates = labelled.groupBy("language").agg(F.greatest(F.lit(1), F.floor(F.approx_count_distinct("text") / LABELLED_ROWS)).alias("every"))
+    sample = labelled.join(F.broadcast(rates), "language").where(F.pmod(F.xxhash64("text"), "every") == 0).select("text", "language")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,14 @@ def test_every_row_gets_a_verdict(spark, sf_small):
     assert all(r.language == r.declared for r in got if r.page_id is not None and r.certainty > 0.999)
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    common = spark.range(800_000).select(F.concat(F.lit("the and that "), "id").alias("text"), F.lit("en").alias("language"))
+    rare = [(f"{word} {word}", f"x{i}") for i, word in enumerate(["und", "nicht", "avec", "pour", "ogni", "sono", "jest", "przez", "och", "inte"])]
+    copies = spark.range(100_000).select(F.lit("het een van").alias("text"), F.lit("nl").alias("language"))
+    letters = learn_letters(common.union(spark.createDataFrame(rare, "text string, language string")).union(copies))
+    assert letters.names == sorted(["en", "nl", *(language for _, language in rare)])
+
+
 def test_odd_rows(spark):
     known = [("der die das und ist nicht ein haus", "de"), ("the and that is not a house", "en"), (None, "en"), ("lost", None)]
     letters = learn_letters(spark.createDataFrame(known, "text string, language string"))
