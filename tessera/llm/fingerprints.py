@@ -10,7 +10,6 @@ similarity, the sum of smaller weights over the sum of larger ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,30 +23,53 @@ from tessera.session import load_table
 LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 TERM_WORDS = 3
 SAMPLES = 64
-BUCKETS = 1 << 16
+SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
+# So many terms draw at a time, which keeps their numbers in a processor's cache.
+BLOCK_TERMS = 1 << 10
 
 
-def _draws(buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What each term bucket draws for every sample, given its weight."""
-    seeds = mix(buckets.astype(np.uint64)[:, None] * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64))
-    uniform = [((mix(seeds + np.uint64(i)) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53 for i in range(1, 6)]
-    step, size, shift = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
-    level = np.floor(np.log(weights)[:, None] / step + shift)
-    return (size * np.exp(-step * (level - shift + 1))).astype(np.float32)
+def _exponential(hashes: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers that rise with the hashes."""
+    return -np.log1p(-((hashes >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
 
 
-@cache
-def _single_draws() -> np.ndarray:
-    """The draws of all buckets for weight one, which most terms have."""
-    parts = np.array_split(np.arange(BUCKETS), 32)
-    return np.concatenate([_draws(p, np.ones(len(p))) for p in parts])
+def _draws(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What terms draw for every sample, given their weights.
+
+    ``hashes`` has a row per term and a column per sample. With weight one a
+    term draws ``_exponential(hashes)``. That number and a second one add up to
+    the gamma-distributed size, and their ratio gives one part of the
+    gamma-distributed step, so all weights of a term share the same draws.
+    """
+    single = _exponential(hashes)
+    size = single + _exponential(mix(hashes + np.uint64(1)))
+    shift = _exponential(mix(hashes + np.uint64(2)))
+    step = np.log(size / single) + shift
+    level = np.floor((np.log(weights)[:, None] + shift) / step)
+    return np.where(level == 0, single, size * np.exp(shift - step * (level + 1)))
+
+
+def _least_draws(terms: np.ndarray, weights: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """The smallest draw of each text for every sample; ``text`` is sorted."""
+    least = np.full((texts, SAMPLES), np.inf, np.float32)
+    for heavy in (False, True):
+        chosen = np.flatnonzero((weights > 1) == heavy)
+        for at in range(0, len(chosen), BLOCK_TERMS):
+            some = chosen[at : at + BLOCK_TERMS]
+            hashes = mix(terms[some][:, None] ^ SEEDS)
+            starts = np.flatnonzero(np.diff(text[some], prepend=-1))
+            # Draws of weight one rise with the hashes, so only the smallest hash needs its draw.
+            found = np.minimum.reduceat(_draws(hashes, weights[some]), starts) if heavy else _exponential(np.minimum.reduceat(hashes, starts))
+            rows = text[some][starts]
+            least[rows] = np.minimum(least[rows], found.astype(np.float32))
+    return least
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """A row of ``SAMPLES`` 16-bit numbers for each text; a text without words has zeros.
 
-    Terms are hashed into ``BUCKETS`` buckets. A text of fewer than three
-    words is one term.
+    Terms are told apart by 64-bit hashes. A text of fewer than three words is
+    one term.
     """
     out = np.zeros((len(texts), SAMPLES), np.uint16)
     for chunk in chunks(texts, 1 << 20):
@@ -58,16 +80,14 @@ def signatures(texts: pa.Array) -> np.ndarray:
         text = np.concatenate((np.searchsorted(found.bounds, at, "right") - 1, short))
         if not len(terms):
             continue
-        keys, counts = np.unique(text * BUCKETS + (terms % np.uint64(BUCKETS)).astype(np.int64), return_counts=True)
-        text, buckets = np.divmod(keys, BUCKETS)
-        draws = _single_draws()[buckets]
-        heavy = np.flatnonzero(counts > 1)
-        for part in np.array_split(heavy, len(heavy) // 20_000 + 1):
-            draws[part] = _draws(buckets[part], counts[part])
-        starts = np.flatnonzero(np.diff(text, prepend=-1))
-        least = np.minimum.reduceat(draws, starts, axis=0)
+        order = np.lexsort((terms, text))
+        terms, text = terms[order], text[order]
+        first = np.flatnonzero(np.concatenate(([True], (terms[1:] != terms[:-1]) | (text[1:] != text[:-1]))))
+        counts = np.diff(first, append=len(terms))
+        least = _least_draws(terms[first], counts, text[first], len(chunk.offsets) - 1)
+        held = np.unique(text)
         # A draw belongs to one term and level, so its bits name the sample.
-        out[chunk.first + text[starts]] = (mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
+        out[chunk.first + held] = (mix(least[held].view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
     return out
 
 

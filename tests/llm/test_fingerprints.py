@@ -23,8 +23,9 @@ def test_edits_and_likeness(spark, sf_mid):
 
 def test_collision_rate_is_the_generalised_jaccard_similarity():
     rng, errors = random.Random(5), []
-    for _ in range(60):
-        pool = [f"a{i} b{i} c{i} . ." for i in range(30)]
+    for n in range(60):
+        # Pairs with the same terms would share their draws, and so their errors.
+        pool = [f"a{n}_{i} b{n}_{i} c{n}_{i} . ." for i in range(30)]
         texts = [" ".join(rng.choice(pool[k * 5 : 20 + k * 5]) for _ in range(60)) for k in (0, 1)]
         terms = [Counter(zip(w, w[1:], w[2:])) for w in (t.split() for t in texts)]
         likeness = sum((terms[0] & terms[1]).values()) / sum((terms[0] | terms[1]).values())
@@ -33,6 +34,12 @@ def test_collision_rate_is_the_generalised_jaccard_similarity():
     assert abs(np.mean(errors)) < 0.025 and np.std(errors) < 0.1
 
 
+def test_long_texts_without_a_common_term_are_not_alike():
+    texts = [" ".join(f"{side}{i}" for i in range(200_000)) for side in "ab"]
+    first, second = signatures(pa.array(texts))
+    assert np.mean(first == second) < 0.05
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "x " * 40000), (3, "x " * 40000), (5, "Two words"), (6, "two WORDS"), (7, "é日本語"), (None, "lost")]
     frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, part int")
