@@ -20,12 +20,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# What the tagger may find holds an @ or seven digits close together.
-SEED = re.compile(r"@|[0-9](?:[^0-9\n]{0,3}[0-9]){6}")
+SIGN = re.compile(r"@|[0-9](?:[^0-9\n]{0,3}[0-9])*")
+# Ordinary numbers, which texts may hold too rarely to learn that they are clean.
+NUMBERS = ["2024", "15", "300", "7.5", "1,200", "1998", "3", "40 000"]
+# How addresses are written out: what stands for the @ and for each dot.
+WRITTEN_OUT = [(" @ ", "."), (" (at) ", "."), (" [at] ", "."), (" at ", " dot "), (" (at) ", " (dot) ")]
 WINDOW = 64
-MARGIN = 24
 LABELLED_TEXTS = 10_000
 LABELLED_WINDOWS = 3_000
+# Training windows hold spans some hundred times as often as whole texts do; the logarithm of that.
+RARITY = 6.0
 Span = tuple[str, int, int]
 
 
@@ -64,21 +68,34 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _variant(kind: str, value: str, chance: float) -> str:
     """Some labelled values are rewritten in forms that the patterns do not know."""
-    if chance < 0.4 and kind == "phone":
+    if kind == "phone" and chance < 0.3:
         return re.sub(r"^\+[0-9]+[ -]?", "", value)
-    if chance < 0.4 and kind == "email":
-        return value.replace("@", " @ ")
+    if kind == "phone" and chance < 0.6:
+        digits = re.sub("[^0-9]", "", value)
+        return f"{digits[1:4]}-{digits[-3:]}"
+    if kind == "email" and chance < 0.75:
+        at, dot = WRITTEN_OUT[int(chance / 0.15)]
+        return value.replace(".", dot).replace("@", at)
     return value
 
 
 def _labelled(texts: pd.Series) -> Iterator[tuple[str, str]]:
-    """Windows around spans, and around other digits and signs, with a label per character."""
+    """Windows around spans, other digits and signs, and ordinary words, with a label per character."""
     for text in texts:
         spans = pattern_spans(text)
-        others = [("", *m.span()) for m in SEED.finditer(text) if not any(m.start() < end and start < m.end() for _, start, end in spans)]
-        for kind, start, end in spans + others[:20]:
-            chance = (start * 2654435761 % 1000) / 1000
+        clean = [("", *m.span()) for m in SIGN.finditer(text)][:20]
+        clean += [("", at, at + 4) for at in (len(text) * n // 7 for n in (1, 4))]
+        clean = [c for c in clean if not any(c[1] < end and start < c[2] for _, start, end in spans)]
+        # A name without its address is an ordinary word, also when it is repeated.
+        clean += [("", start, end) for kind, start, end in spans if kind == "email"]
+        # Each span comes in several forms, as small tables hold few.
+        for copy, (kind, start, end) in [(n, s) for s in spans for n in range(4)] + [(0, c) for c in clean]:
+            chance = ((start + 331 * copy) * 2654435761 % 1000) / 1000
             value = _variant(kind, text[start:end], chance)[: WINDOW - 8]
+            if not kind and "@" in value[1:]:
+                value = " ".join([value.partition("@")[0]] * (1 + start % 7))[: WINDOW - 8]
+            elif not kind and chance < 0.5:
+                value = f" {NUMBERS[int(chance * 2 * len(NUMBERS))]} "
             before = int((WINDOW - len(value)) * (0.2 + 0.6 * (start * 40503 % 997) / 997))
             left = text[max(0, start - before) : start]
             window = (left + value + text[end:])[:WINDOW].ljust(WINDOW)
@@ -95,67 +112,86 @@ def _labelled(texts: pd.Series) -> Iterator[tuple[str, str]]:
 
 
 def train_tagger(documents: DataFrame) -> Tagger | None:
-    """Train on windows labelled by the patterns, from a bounded sample of texts; None without any."""
-    texts = documents.select("text").where("text RLIKE '[0-9@]'")
+    """Train on windows labelled by the patterns, from a bounded sample of texts; None without any.
+
+    Windows with and without personal data are sampled apart, so that ordinary
+    text does not crowd out the spans.
+    """
+    texts = documents.select("text").where("text != ''")
     every = max(1, documents.count() // LABELLED_TEXTS)
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame(_labelled(frame["text"]), columns=["characters", "labels"])
 
-    rows = (
-        texts.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-        .mapInPandas(label, "characters string, labels string")
-        .orderBy(F.xxhash64("characters"), "characters", "labels")
-        .limit(LABELLED_WINDOWS)
-        .collect()
-    )
+    windows = texts.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).mapInPandas(label, "characters string, labels string")
+    rows = [
+        row
+        for kind in (F.col("labels").rlike("[1-9]"), ~F.col("labels").rlike("[1-9]"))
+        for row in windows.where(kind).orderBy(F.xxhash64("characters"), "characters", "labels").limit(LABELLED_WINDOWS).collect()
+    ]
     if not rows:
         return None
-    return Tagger(len(KINDS) + 1).fit(np.stack([symbols(r.characters) for r in rows]), np.stack([np.frombuffer(r.labels.encode(), np.uint8) - 48 for r in rows]).astype(np.int64))
-
-
-def _stretches(text: str, spans: list[Span]) -> list[tuple[int, int]]:
-    """Where something may have been missed: around seeds outside the known spans."""
-    out: list[tuple[int, int]] = []
-    taken = sorted((a, b) for _, a, b in spans)
-    for m in SEED.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in taken):
-            start, end = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
-            if out and start <= out[-1][1]:
-                out[-1] = (out[-1][0], end)
-            else:
-                out.append((start, end))
-    return out
+    codes = np.stack([symbols(r.characters) for r in rows])
+    labels = np.stack([np.frombuffer(r.labels.encode(), np.uint8) - 48 for r in rows]).astype(np.int64)
+    return Tagger(len(KINDS) + 1).fit(codes, labels, steps=500)
 
 
 def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger adds to each text's known ones.
 
-    A stretch is read in overlapping windows; each character keeps its scores
-    from the window in which it is most central, and one path through the
-    whole stretch decides its labels. A span counts if it holds an @ or seven
-    digits and touches no known span.
+    Every text is read as a whole in overlapping windows; each character keeps
+    its scores from the window in which it is most central, and one path
+    through the text decides its labels. A span counts if it is likelier than
+    ordinary text by more than spans are rare, and touches no known span.
     """
     found: list[list[Span]] = [[] for _ in texts]
-    stretches = [(i, a, b) for i, text in enumerate(texts) for a, b in _stretches(text, known[i])]
-    places = [(n, at) for n, (_, a, b) in enumerate(stretches) for at in range(a, max(a + 1, b - WINDOW // 2), WINDOW // 2)]
-    scores = [np.zeros((b - a, len(KINDS) + 1), np.float32) for _, a, b in stretches]
-    for part in range(0, len(places), 2048):
-        some = places[part : part + 2048]
-        codes = np.stack([symbols(texts[stretches[n][0]][at : at + WINDOW].ljust(WINDOW)) for n, at in some])
-        for (n, at), rows in zip(some, tagger.scores(codes), strict=True):
-            _, a, b = stretches[n]
-            skip = WINDOW // 4 if at > a else 0
-            end = min(WINDOW, b - at)
-            scores[n][at - a + skip : at - a + end] = rows[skip:end]
-    for (i, a, _), rows in zip(stretches, scores, strict=True):
-        labels = tagger.decode(rows)
+    if not texts:
+        return found
+    # Blanks after each text fill its last window and keep it apart from the next.
+    codes = np.concatenate([symbols(t + " " * WINDOW) for t in texts])
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes + WINDOW) - sizes - WINDOW
+    counts = np.maximum(1, -(-sizes // (WINDOW // 2)) - 1)
+    text = np.repeat(np.arange(len(texts)), counts)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = begins[text] + nth * (WINDOW // 2)
+    low = np.where(nth > 0, WINDOW // 4, 0)
+    high = np.where(nth == counts[text] - 1, begins[text] + sizes[text] - starts, WINDOW * 3 // 4)
+    steps = np.arange(WINDOW)
+    places, scores = [], []
+    for at in range(0, len(text), 512):
+        some = slice(at, at + 512)
+        rows = tagger.scores(codes[starts[some, None] + steps])
+        window, step = np.nonzero((steps >= low[some, None]) & (steps < high[some, None]) & ~tagger.surely_first(rows))
+        places.append(starts[some][window] + step)
+        scores.append(rows[window, step])
+    open_places, open_scores = np.concatenate(places), np.concatenate(scores)
+    # Between characters that are clean on any best path, the path can be found piece by piece.
+    cuts = np.flatnonzero(np.diff(open_places, prepend=-2, append=len(codes) + 1) > 1)
+    clean = np.where(np.arange(len(KINDS) + 1) == 0, 0, -1e9).astype(np.float32)[None]
+    begun, lengths = cuts[:-1], np.diff(cuts)
+    pieces = []
+    for length in np.unique(lengths).tolist():
+        firsts = begun[lengths == length]
+        for at in range(0, len(firsts), 4096):
+            some = firsts[at : at + 4096]
+            edge = np.repeat(clean[None], len(some), axis=0)
+            rows = np.concatenate((edge, open_scores[some[:, None] + np.arange(length)], edge), axis=1)
+            labels = tagger.decode(rows)
+            pieces += [(int(open_places[some[n]]), labels[n], rows[n]) for n in np.flatnonzero(labels.any(axis=1))]
+    for place, labels, rows in sorted(pieces, key=lambda p: p[0]):
+        i = int(np.searchsorted(begins, place, "right")) - 1
+        offset = place - int(begins[i]) - 1
         edges = np.flatnonzero(np.diff(labels, prepend=0, append=0))
         for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            piece = texts[i][a + start : a + end]
-            first, last = a + start + len(piece) - len(piece.lstrip()), a + start + len(piece.rstrip())
-            if labels[start] and SEED.search(texts[i], first, last) and not any(x < last and first < y for _, x, y in known[i]):
+            without = labels.copy()
+            without[start:end] = 0
+            if not labels[start] or tagger.total(rows, labels) - tagger.total(rows, without) < RARITY:
+                continue
+            piece = texts[i][offset + start : offset + end]
+            first, last = offset + start + len(piece) - len(piece.lstrip()), offset + start + len(piece.rstrip())
+            if first < last and not any(x < last and first < y for _, x, y in known[i]):
                 found[i].append((KINDS[labels[start] - 1], first, last))
     return found
 

@@ -9,7 +9,7 @@ SYMBOLS = 129
 
 def symbols(text: str) -> np.ndarray:
     """ASCII characters by code; all others are one symbol."""
-    return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), SYMBOLS - 1).astype(np.int64)
+    return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), SYMBOLS - 1).astype(np.uint8)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -37,8 +37,8 @@ class Tagger:
             bias[hidden : 2 * hidden] = 1  # remember at first
             self.weights |= {f"{side}_in": normal(width, 4 * hidden), f"{side}_state": normal(hidden, 4 * hidden), f"{side}_bias": bias}
 
-    def _run(self, given: np.ndarray, side: str, keep: bool) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction; ``given`` holds (steps, windows, width)."""
+    def _run(self, given: np.ndarray, side: str) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction and what training needs; ``given`` holds (steps, windows, width)."""
         w, h = self.weights, self.hidden
         fed = given @ w[f"{side}_in"] + w[f"{side}_bias"]
         state = cell = np.zeros((given.shape[1], h), np.float32)
@@ -50,21 +50,40 @@ class Tagger:
             cell = opened[:, h : 2 * h] * old + opened[:, :h] * new
             shown = np.tanh(cell)
             state = states[t] = opened[:, 2 * h :] * shown
-            if keep:
-                trace.append((opened, new, old, before, shown))
+            trace.append((opened, new, old, before, shown))
         return states, trace
 
+    def _states(self, x: np.ndarray, side: str) -> np.ndarray:
+        """The hidden states that ``_run`` gives, as (steps, hidden, windows), which is faster to compute."""
+        w, h, width = self.weights, self.hidden, self.weights["embed"].shape[1]
+        # A logistic function is a hyperbolic tangent of half the argument, so one call serves all gates.
+        weights = np.concatenate((w[f"{side}_in"], w[f"{side}_bias"][None], w[f"{side}_state"])).T.copy()
+        weights[: 3 * h] *= 0.5
+        embed, given = w["embed"].T.copy(), np.zeros((width + 1 + h, x.shape[1]), np.float32)
+        given[width] = 1
+        cell, states = np.zeros((h, x.shape[1]), np.float32), np.empty((len(x), h, x.shape[1]), np.float32)
+        for t in range(len(x)):
+            given[:width] = embed[:, x[t]]
+            gates = weights @ given
+            np.tanh(gates, out=gates)
+            gates[: 3 * h] *= 0.5
+            gates[: 3 * h] += 0.5
+            cell = gates[h : 2 * h] * cell + gates[:h] * gates[3 * h :]
+            np.multiply(gates[2 * h : 3 * h], np.tanh(cell), out=states[t])
+            given[width + 1 :] = states[t]
+        return states
+
     def scores(self, windows: np.ndarray) -> np.ndarray:
         """Label scores of every character: (windows, steps, labels)."""
-        given = self.weights["embed"][windows.T]
-        both = np.concatenate((self._run(given, "f", False)[0], self._run(given[::-1], "b", False)[0][::-1]), axis=2)
-        return (both @ self.weights["out"] + self.weights["bias"]).transpose(1, 0, 2)
+        x = np.ascontiguousarray(windows.T)
+        both = np.concatenate((self._states(x, "f"), self._states(x[::-1], "b")[::-1]), axis=1)
+        return (self.weights["out"].T @ both + self.weights["bias"][:, None]).transpose(2, 0, 1)
 
     def _gradients(self, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w, h, x, y = self.weights, self.hidden, windows.T, labels.T
         given = w["embed"][x]
-        forward, trace_f = self._run(given, "f", True)
-        backward, trace_b = self._run(given[::-1], "b", True)
+        forward, trace_f = self._run(given, "f")
+        backward, trace_b = self._run(given[::-1], "b")
         both = np.concatenate((forward, backward[::-1]), axis=2)
         scores = both @ w["out"] + w["bias"]
         # The CRF's expected labels and transitions, less the given ones.
@@ -109,14 +128,25 @@ class Tagger:
                 self.weights[k] -= rate * (1 - step / (steps + 1)) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
         return self
 
+    def surely_first(self, scores: np.ndarray) -> np.ndarray:
+        """Where the first label lies on the likeliest path whatever the labels beside it."""
+        move = self.weights["move"]
+        gain = (move - move[:, :1]).max(axis=0) + (move - move[:1]).max(axis=1)
+        return (scores[..., :1] - scores[..., 1:] > gain[1:]).all(axis=-1)
+
+    def total(self, scores: np.ndarray, labels: np.ndarray) -> float:
+        """The score of one label sequence: the logarithm of its likelihood, up to a constant."""
+        return float(scores[np.arange(len(labels)), labels].sum() + self.weights["move"][labels[:-1], labels[1:]].sum())
+
     def decode(self, scores: np.ndarray) -> np.ndarray:
-        """The likeliest label sequence for the scores of one stretch of text, of any length."""
-        best, came = scores[0], []
-        for row in scores[1:]:
-            ways = best[:, None] + self.weights["move"]
-            came.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + row
-        path = [int(best.argmax())]
+        """The likeliest label sequences for stretches of text of one length, given as (..., steps, labels)."""
+        rows = np.moveaxis(scores, -2, 0)
+        best, came = rows[0], []
+        for row in rows[1:]:
+            ways = best[..., None] + self.weights["move"]
+            came.append(ways.argmax(axis=-2))
+            best = ways.max(axis=-2) + row
+        path = [best.argmax(axis=-1)]
         for step in reversed(came):
-            path.append(int(step[path[-1]]))
-        return np.array(path[::-1])
+            path.append(np.take_along_axis(step, path[-1][..., None], axis=-1)[..., 0])
+        return np.stack(path[::-1], axis=-1)

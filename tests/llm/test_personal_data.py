@@ -50,6 +50,10 @@ def test_tagger_finds_forms_that_the_patterns_miss(spark, sf_mid):
     texts = [f"the onand erth of {v} and thion the. Erand" for n in range(50) for v in (f"({200 + n}) 555-{3000 + 7 * n}", f"edre.{n + 10} @ mail{n % 6}.example.com")]
     found = tagged_spans(texts, [pattern_spans(t) for t in texts], tagger)
     assert sum(len(s) == 1 and s[0][0] == ("phone", "email")[i % 2] for i, s in enumerate(found)) > 80
+    # Invented, written without an @ or with few digits.
+    texts = [f"the onand erth of {v} and thion the. Erand" for n in range(50) for v in (f"{200 + 7 * n}-{300 + 11 * n}", f"edre.{n + 10} (at) mail{n % 6}.example.com")]
+    found = tagged_spans(texts, [pattern_spans(t) for t in texts], tagger)
+    assert sum(len(s) == 1 and s[0][0] == ("phone", "email")[i % 2] for i, s in enumerate(found)) > 80
     clean = ["in 2024 the and 15 of 300, on 7.5"] * 5
     assert tagged_spans(clean, [[]] * 5, tagger) == [[]] * 5
 
