@@ -1,13 +1,15 @@
 """Hashes of words, word sequences and byte windows, computed for whole Arrow batches.
 
 Texts stay in Arrow's buffers. A polynomial hash modulo 2**64 over prefix sums
-gives the hash of any range of bytes or words in constant time, so a window
-costs the same whatever its length.
+gives the hash of any window of bytes or words in constant time, so a window
+costs the same whatever its length. Words themselves can be long and regular,
+for which such polynomials collide, so long words get a cryptographic hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
+SHORT_PART = 64
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -54,6 +57,14 @@ class Ranges:
         return mix((self.sums[size:] - self.sums[:count]) * inverse[:count] + np.uint64(size)) if count else self.sums[:0]
 
 
+def hash_parts(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words or other parts of a text, which may be long and regular."""
+    hashes = Ranges(values).hash(starts, ends)
+    for i in np.flatnonzero(ends - starts > SHORT_PART).tolist():
+        hashes[i] = int.from_bytes(blake2b(values[starts[i] : ends[i]].tobytes(), digest_size=8).digest())
+    return hashes
+
+
 class Alphabet(NamedTuple):
     """Which bytes belong to words, and the value that stands for each byte."""
 
@@ -127,7 +138,7 @@ def words(chunk: Chunk, letters: Alphabet) -> Words:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(Ranges(letters.value[chunk.data]).hash(starts, ends), starts, ends, np.searchsorted(starts, chunk.offsets))
+    return Words(hash_parts(letters.value[chunk.data], starts, ends), starts, ends, np.searchsorted(starts, chunk.offsets))
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 BITS = 26
 
 
+def bits_for(hashes: int) -> int:
+    """The size of a bitmap that few other hashes pass by coincidence, from 8 kB to 128 MB."""
+    return min(30, max(16, hashes.bit_length() + 5))
+
+
 def bitmap(hashes: DataFrame, column: str, bits: int = BITS) -> Broadcast:
     """Broadcast ``2**bits`` bits in which the lowest bits of every value of ``column`` are set."""
     low = F.col(column).bitwiseAND((1 << bits) - 1)

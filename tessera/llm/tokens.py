@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import Chunk, Ranges, alphabet, chunks
+from tessera.llm.hashing import Chunk, alphabet, chunks, hash_parts
 from tessera.session import load_table
 
 # The split pattern that belongs to the vocabulary.
@@ -172,7 +172,7 @@ class Codec:
         edge[chunk.offsets] = True
         edges = np.flatnonzero(edge)
         starts, ends = edges[:-1], edges[1:]
-        hashes, first, unit = np.unique(Ranges(BYTES[data]).hash(starts, ends), return_index=True, return_inverse=True)
+        hashes, first, unit = np.unique(hash_parts(BYTES[data], starts, ends), return_index=True, return_inverse=True)
         place = np.searchsorted(self.known, hashes)
         new = np.ones(len(hashes), bool)
         inside = place < len(self.known)
