@@ -26,9 +26,11 @@ BREAKS = b".,;:!?\n\v\f\r"
 LETTERS = alphabet(b" \t" + BREAKS, fold_case=True)
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-# Only the most frequent phrases have an id; a tile holds the pairs of two runs of SIDE ids.
-RANKED = 2048
+# The most frequent phrases have their rank as a short id, others their key.
+# A tile holds the pairs of two runs of SIDE ids; a task keeps at most TILES of them.
+RANKED = 1 << 16
 SIDE = 512
+TILES = 32
 UNKNOWN_LANGUAGE = "und"
 
 
@@ -88,43 +90,50 @@ def _pairs(chunk: Chunk, languages: np.ndarray, common: list[np.ndarray]) -> tup
 
 
 def _pair_counts(common: list[Broadcast], ranked: Broadcast):
-    """A function for ``mapInArrow``: how often each pair of common phrases occurs in a task's texts."""
+    """A function for ``mapInArrow``: how often each pair of common phrases occurs in a task's texts, by their ids."""
     across = RANKED // SIDE
 
     def rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [x.view(np.int64) for x in (_joined(left, right), left, right)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, n)], ["phrase", "left", "right", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(left.astype(np.uint64).view(np.int64)), pa.array(right.astype(np.uint64).view(np.int64)), pa.array(n)], ["left", "right", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_rank = ranked.value
-        order = np.argsort(by_rank)
-        in_order = by_rank[order]
+        order = np.argsort(ranked.value)
+        in_order = ranked.value[order]
         tiles: dict[int, np.ndarray] = {}
 
-        def ranks(keys: np.ndarray) -> np.ndarray:
+        def ids(keys: np.ndarray) -> np.ndarray:
             place = np.minimum(np.searchsorted(in_order, keys), len(in_order) - 1)
-            return np.where(in_order[place] == keys, order[place], RANKED)
+            return np.where(in_order[place] == keys, order[place].astype(np.uint64), keys)
 
         for batch in batches:
             languages = batch.column("language").to_numpy().view(np.uint64)
             for chunk in chunks(batch.column("text")):
-                left, right = _pairs(chunk, languages[chunk.rows], [c.value for c in common])
-                if not len(left):
-                    continue
-                a, b = ranks(left), ranks(right)
-                tile = np.where((a < RANKED) & (b < RANKED), a // SIDE * across + b // SIDE, across * across)
-                crowded = np.bincount(tile, minlength=across * across + 1) > SIDE * SIDE // 64
-                crowded[-1] = False
-                for t in np.flatnonzero(crowded).tolist():
-                    cells = (a[tile == t] % SIDE) * SIDE + b[tile == t] % SIDE
-                    tiles[t] = tiles.get(t, 0) + np.bincount(cells, minlength=SIDE * SIDE)
-                thin = ~crowded[tile]
-                left, right = left[thin], right[thin]
-                _, first, n = np.unique(_joined(left, right), return_index=True, return_counts=True)
+                left, right = map(ids, _pairs(chunk, languages[chunk.rows], [c.value for c in common]))
+                short = (left < RANKED) & (right < RANKED)
+                tile = np.where(short, left // SIDE * across + right // SIDE, across * across).astype(np.int64)
+                for t in np.flatnonzero(np.bincount(tile, minlength=across * across + 1)[:-1] > SIDE * SIDE // 64).tolist():
+                    if t in tiles or len(tiles) < TILES:
+                        here = tile == t
+                        cells = (left[here] % SIDE * SIDE + right[here] % SIDE).astype(np.int64)
+                        tiles[t] = tiles.get(t, 0) + np.bincount(cells, minlength=SIDE * SIDE)
+                        left, right, tile = left[~here], right[~here], tile[~here]
+                _, first, n = np.unique(_joined(mix(left), mix(right)), return_index=True, return_counts=True)
                 yield rows(left[first], right[first], n)
         for t, cells in tiles.items():
             used = np.flatnonzero(cells)
-            yield rows(by_rank[t // across * SIDE + used // SIDE], by_rank[t % across * SIDE + used % SIDE], cells[used])
+            yield rows(t // across * SIDE + used // SIDE, t % across * SIDE + used % SIDE, cells[used])
+
+    return scan
+
+
+def _with_keys(ranked: Broadcast):
+    """A function for ``mapInArrow``: the keys behind the ids of counted pairs, and those of the phrases they form."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right")]
+            keys = [np.where(i < RANKED, ranked.value[np.minimum(i, len(ranked.value) - 1)], i) for i in ids]
+            yield pa.RecordBatch.from_arrays([*(pa.array(k.view(np.int64)) for k in (_joined(*keys), *keys)), batch.column("n")], ["phrase", "left", "right", "n"])
 
     return scan
 
@@ -165,8 +174,9 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100) -> Da
         if not len(ranked.value):
             break
         common.append(bits)
-        pairs = texts.mapInArrow(_pair_counts(common, ranked), "phrase long, left long, right long, n long")
-        pairs = pairs.groupBy("phrase", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        pairs = texts.mapInArrow(_pair_counts(common, ranked), "left long, right long, n long")
+        pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        pairs = pairs.mapInArrow(_with_keys(ranked), "phrase long, left long, right long, n long")
         first = shorter.select(F.col("phrase").alias("left"), "language", "words", "firsts")
         last = shorter.select(F.col("phrase").alias("right"), "last_word", "lasts")
         longer = pairs.join(first, "left").join(last, "right")

@@ -48,7 +48,8 @@ def test_random_texts_with_odd_rows(spark):
     assert len(_same(spark, rows, 5, 5)) > 50
 
 
-def test_long_text_and_more_words_than_have_an_id(spark):
+def test_long_text_and_more_words_than_have_an_id(spark, monkeypatch):
+    monkeypatch.setattr("tessera.llm.collocations.RANKED", 1024)
     pick = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
     rows = [(" ".join(f"{(w := pick.choice(words))} {w}x" for _ in range(30000)), "en")]
