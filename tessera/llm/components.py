@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import saved
+from tessera.llm.tables import stored
+from tessera.session import remove_dir, run_dir
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
@@ -32,11 +33,14 @@ def components(edges: DataFrame) -> DataFrame:
     a node with very many edges is combined before the shuffle. Returns node
     and component.
     """
-    edges = saved(edges.toDF("a", "b").where("a != b").distinct(), "edges")
-    before = None
+    spark, before = edges.sparkSession, None
+    path = run_dir(spark, "edges")
+    edges = stored(edges.toDF("a", "b").where("a != b").distinct(), path)
     while True:
         sums = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if sums == before or not sums[0]:
             return edges.toDF("node", "component")
         before = sums
-        edges = saved(_stars(_stars(edges, True), False), "edges")
+        replaced, path = path, run_dir(spark, "edges")
+        edges = stored(_stars(_stars(edges, True), False), path)
+        remove_dir(spark, replaced)

@@ -2,20 +2,22 @@
 
 Shingles are ordered from rare to frequent. Two sets can only reach the
 threshold if they share a shingle among their first ones, so documents are
-brought together on those alone. Length, positional and suffix filters then
-discard most pairs before the sets are compared, and each pair is compared
-once.
+brought together on those alone. Most documents begin with shingles that no
+other one holds and meet none. Length and positional filters part the others
+where no pair of them can reach the threshold, a suffix filter
+discards most pairs before the sets are compared, and each pair is compared once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -25,7 +27,8 @@ from tessera.llm.tables import saved
 from tessera.session import load_table
 
 LETTERS = alphabet(WHITE_SPACE, fold_case=True)
-SKETCH_BITS = 21
+# A shingle is counted if these bits of its hash are 0.
+COUNTED = np.uint64(1)
 BLOCK_SHINGLES = 1 << 19
 STRETCHES = 16
 
@@ -41,50 +44,54 @@ def _shingles(chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.concatenate((np.searchsorted(found.bounds, at, "right") - 1, short))
 
 
-def _frequencies(documents: DataFrame, size: int) -> Broadcast:
-    """How common shingles are, as the bit length of a count per bucket of hashes.
+def _sets(chunk, size: int) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    hashes, text = _shingles(chunk, size)
+    cuts = np.cumsum(np.bincount(text, minlength=len(chunk.offsets) - 1))[:-1]
+    return [np.unique(x) for x in np.split(hashes[np.argsort(text, kind="stable")], cuts)]
+
+
+def _repeated(documents: DataFrame, size: int) -> Broadcast:
+    """A bitmap of the shingles that several documents hold, among those that are counted.
 
     The order of shingles only decides how many documents meet, not which are
-    linked, so a table of fixed size does for any input.
+    linked, so it does no harm that every second shingle is counted, and by a part of its hash.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
             for chunk in chunks(batch.column("text")):
-                total += np.bincount((_shingles(chunk, size)[0] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total)).astype(np.uint32)
-        parts = total.reshape(128, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(128), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.uint64) for c in part["counts"])
-        return pd.DataFrame({"part": part["part"][:1], "levels": [np.ceil(np.log2(total + 1)).astype(np.uint8).tobytes()]})
+                hashes, n = np.unique(np.concatenate(_sets(chunk, size)), return_counts=True)
+                counted = hashes & COUNTED == 0
+                yield pa.RecordBatch.from_arrays([pa.array((hashes[counted] >> np.uint64(24)).view(np.int64)), pa.array(n[counted])], ["shingle", "n"])
 
-    parts = documents.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, levels binary")
-    levels = {r.part: r.levels for r in parts.collect()}  # 2 MB in all
-    table = np.frombuffer(b"".join(levels[p] for p in sorted(levels)), np.uint8) if levels else np.zeros(1 << SKETCH_BITS, np.uint8)
-    return documents.sparkSession.sparkContext.broadcast(table)
+    characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    held_twice = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    # About eight bits for each of them if a tenth of a text is repeated.
+    return bitmap(held_twice, "shingle", min(30, max(16, characters.bit_length() - 3)))
 
 
 SETS = "doc_id long, n_shingles long, print long, shingles array<long>"
 
 
-def _ordered_sets(levels: Broadcast, size: int, percent: int, wanted: Broadcast | None = None):
+def _ranked(hashes: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """The common order of a set: shingles of one document, then those that were not counted, then repeated ones."""
+    counted = hashes & COUNTED == 0
+    level = np.where(counted, held(repeated, hashes >> np.uint64(24)) * 2, 1).astype(np.uint64)
+    return np.sort(level << np.uint64(62) | hashes >> np.uint64(2))
+
+
+def _ordered_sets(repeated: Broadcast, size: int, percent: int, wanted: Broadcast | None = None):
     """A function for ``mapInArrow``: each text's set of shingles in the common order, rare ones first.
 
-    Only the prefix that decides which documents meet; with ``wanted``, a
-    bitmap of doc_ids, the whole sets of those documents.
+    Only the prefix that decides which documents meet, less the shingles that certainly no other document
+    holds; their places are in ``places``. With ``wanted``, a bitmap of doc_ids, the whole sets of those documents.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
-                hashes, text = _shingles(chunk, size)
-                level = levels.value[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64)
-                ranks = level << np.uint64(58) | hashes >> np.uint64(6)
-                order = np.argsort(text, kind="stable")
-                cuts = np.cumsum(np.bincount(text, minlength=len(chunk.offsets) - 1))[:-1]
-                sets = [np.unique(x) for x in np.split(ranks[order], cuts)]
+                sets = _sets(chunk, size)
                 counts = np.array([len(x) for x in sets])
                 # Sums modulo 2**64 are exact, so a set's print does not depend on the texts around it.
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(np.concatenate(sets)), dtype=np.uint64)))
@@ -92,14 +99,15 @@ def _ordered_sets(levels: Broadcast, size: int, percent: int, wanted: Broadcast
                 ids, prints, kept = batch.column("doc_id")[chunk.rows], np.diff(ends).view(np.int64), np.arange(len(sets))
                 if wanted is not None:
                     kept = np.flatnonzero(held(wanted.value, ids.to_numpy().view(np.uint64)) & (counts > 0))
-                    sets = [sets[i] for i in kept]
-                else:
-                    sets = [x[: len(x) - -(-len(x) * percent // 100) + 1] for x in sets]
-                flat = np.concatenate([*sets, ranks[:0]])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(kept)), pa.array(counts[kept]), pa.array(prints[kept]), lists(flat.view(np.int64), [len(x) for x in sets])],
-                    ["doc_id", "n_shingles", "print", "shingles"],
-                )
+                sets = [_ranked(sets[i], repeated.value) for i in kept]
+                columns, names = [ids.take(pa.array(kept)), pa.array(counts[kept]), pa.array(prints[kept])], ["doc_id", "n_shingles", "print", "shingles"]
+                if wanted is None:
+                    begins = [int(np.searchsorted(x, np.uint64(1 << 62))) for x in sets]
+                    sets = [x[b : len(x) - -(-len(x) * percent // 100) + 1] for x, b in zip(sets, begins, strict=True)]
+                    columns.append(lists(np.concatenate([*(np.arange(b, b + len(x)) for x, b in zip(sets, begins, strict=True)), kept[:0]]), [len(x) for x in sets]))
+                    names.insert(3, "places")
+                flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
+                yield pa.RecordBatch.from_arrays([*columns, lists(flat.view(np.int64), [len(x) for x in sets])], names)
 
     return scan
 
@@ -165,6 +173,23 @@ def _compare(percent: int):
     return compare
 
 
+def _postings(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Where each prefix shingle that several different sets hold stands, and how large a set can be that is similar and shares no earlier one."""
+    entries = sets.select("n_shingles", "print", F.posexplode("shingles").alias("at", "shingle"), "places").select("n_shingles", "print", "shingle", F.col("places")[F.col("at")].alias("place")).distinct()
+    table = bitmap(entries.groupBy("shingle").count().where("count > 1"), "shingle")
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(held(table.value, batch.column("shingle").to_numpy().view(np.uint64))))
+
+    left = (F.col("n_shingles") - F.col("place")) * (100 + percent) - F.col("n_shingles") * percent
+    reach = F.least(F.floor(left / percent), F.floor(F.col("n_shingles") * 100 / percent))
+    # Similar sets are of the same or of neighbouring scales.
+    scale = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n_shingles")
+    found = entries.mapInArrow(shared, entries.schema).join(classes, ["n_shingles", "print"])
+    return saved(found.select("shingle", "node", "n_shingles", scale.cast("long").alias("scale"), reach.cast("long").alias("reach")), "postings")
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -182,37 +207,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     a task of bounded size.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    levels = _frequencies(documents, size)
-    sets = saved(documents.mapInArrow(_ordered_sets(levels, size, percent), SETS), "prefixes")
+    repeated = _repeated(documents, size)
+    sets = saved(documents.mapInArrow(_ordered_sets(repeated, size, percent), SETS.replace("shingles array", "places array<long>, shingles array")), "prefixes")
     whole = sets.where("n_shingles > 0")
     classes = whole.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("node"))
-
-    prefixes = whole.select(F.explode("shingles").alias("shingle"))
-    table = bitmap(prefixes.groupBy("shingle").count().where("count > 1"), "shingle")
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = batch.column("shingles").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            hit = held(table.value, flat)
-            row = np.repeat(np.arange(batch.num_rows), batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False))[hit]
-            yield pa.RecordBatch.from_arrays([batch.column("n_shingles").take(pa.array(row)), batch.column("print").take(pa.array(row)), pa.array(flat[hit].view(np.int64))], ["n_shingles", "print", "shingle"])
-
-    postings = (
-        whole.select("n_shingles", "print", "shingles")
-        .mapInArrow(shared, "n_shingles long, print long, shingle long")
-        .distinct()
-        .join(classes, ["n_shingles", "print"])
-        .select("shingle", "n_shingles", "node")
-    )
-    # Among the sets of a shingle by size, no pair across a gap can be similar.
-    # Every run between gaps is a star around its first set, which takes few rounds to connect.
-    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "node")
-    after_gap = F.coalesce(F.lag("n_shingles").over(by_size) * 100 < F.col("n_shingles") * percent, F.lit(True))
-    meets = (
-        postings.withColumn("first", F.when(after_gap, F.col("node")))
-        .withColumn("first", F.last("first", ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .select("node", "first")
-    )
+    postings = _postings(whole, classes, percent)
+    # Sets of like size meet as a star around the first one; stars of neighbouring sizes are joined unless no pair between them can be similar.
+    stars = postings.groupBy("shingle", "scale").agg(F.min("node").alias("first"), F.max("reach").alias("reach"), F.min("n_shingles").alias("least"))
+    smaller = stars.select("shingle", (F.col("scale") + 1).alias("scale"), F.col("first").alias("other"), F.col("reach").alias("other_reach"))
+    bridges = stars.join(smaller, ["shingle", "scale"]).where("other_reach >= least").select("first", "other")
+    meets = postings.join(stars, ["shingle", "scale"]).select("node", "first").union(bridges)
     clusters = components(meets)
     members = saved(
         clusters.union(clusters.select("component", "component").distinct())
@@ -224,7 +228,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     # A stored table has a known size, so Spark need not shuffle the whole sets to meet a small one.
     placed = saved(members.join(blocks, "cluster"), "placed")
     pairs = (
-        documents.mapInArrow(_ordered_sets(levels, size, percent, bitmap(members, "doc_id")), SETS)
+        documents.mapInArrow(_ordered_sets(repeated, size, percent, bitmap(members, "doc_id")), SETS)
         .join(placed, ["doc_id", "n_shingles", "print"])
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
