@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,10 +28,9 @@ from tessera.llm.tables import saved
 from tessera.session import load_table
 
 LETTERS = alphabet(WHITE_SPACE, fold_case=True)
-# A shingle is counted if these bits of its hash are 0.
-COUNTED = np.uint64(1)
 BLOCK_SHINGLES = 1 << 19
 STRETCHES = 16
+SHORT_LIST = 64
 
 
 def _shingles(chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,37 +51,44 @@ def _sets(chunk, size: int) -> list[np.ndarray]:
     return [np.unique(x) for x in np.split(hashes[np.argsort(text, kind="stable")], cuts)]
 
 
-def _repeated(documents: DataFrame, size: int) -> Broadcast:
-    """A bitmap of the shingles that several documents hold, among those that are counted.
+class Order(NamedTuple):
+    """What puts rare shingles first: a bitmap of those that several documents hold.
 
-    The order of shingles only decides how many documents meet, not which are
-    linked, so it does no harm that every second shingle is counted, and by a part of its hash.
+    It only decides how many documents meet, not which are linked, so it does no harm that shingles are
+    told apart by a part of their hash, or counted only if the bits ``skipped`` of it are 0.
     """
 
+    repeated: Broadcast
+    skipped: int
+
+    def rank(self, hashes: np.ndarray) -> np.ndarray:
+        """A set in order: shingles of one document, then those that were not counted, then repeated ones."""
+        counted = hashes & np.uint64(self.skipped) == 0
+        level = np.where(counted, held(self.repeated.value, hashes >> np.uint64(24)) * 2, 1).astype(np.uint64)
+        return np.sort(level << np.uint64(62) | hashes >> np.uint64(2))
+
+
+def _order(documents: DataFrame, size: int, skipped: int) -> Order:
+    """Count in how many documents shingles occur."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 hashes, n = np.unique(np.concatenate(_sets(chunk, size)), return_counts=True)
-                counted = hashes & COUNTED == 0
+                counted = hashes & np.uint64(skipped) == 0
                 yield pa.RecordBatch.from_arrays([pa.array((hashes[counted] >> np.uint64(24)).view(np.int64)), pa.array(n[counted])], ["shingle", "n"])
 
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     held_twice = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
     # About eight bits for each of them if a tenth of a text is repeated.
-    return bitmap(held_twice, "shingle", min(30, max(16, characters.bit_length() - 3)))
+    return Order(bitmap(held_twice, "shingle", min(30, max(16, characters.bit_length() - 3))), skipped)
 
 
 SETS = "doc_id long, n_shingles long, print long, shingles array<long>"
+PREFIXES = "doc_id long, n_shingles long, print long, places array<long>, shingles array<long>"
 
 
-def _ranked(hashes: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    """The common order of a set: shingles of one document, then those that were not counted, then repeated ones."""
-    counted = hashes & COUNTED == 0
-    level = np.where(counted, held(repeated, hashes >> np.uint64(24)) * 2, 1).astype(np.uint64)
-    return np.sort(level << np.uint64(62) | hashes >> np.uint64(2))
-
-
-def _ordered_sets(repeated: Broadcast, size: int, percent: int, wanted: Broadcast | None = None):
+def _ordered_sets(order: Order, size: int, percent: int, wanted: Broadcast | None = None):
     """A function for ``mapInArrow``: each text's set of shingles in the common order, rare ones first.
 
     Only the prefix that decides which documents meet, less the shingles that certainly no other document
@@ -99,7 +106,7 @@ def _ordered_sets(repeated: Broadcast, size: int, percent: int, wanted: Broadcas
                 ids, prints, kept = batch.column("doc_id")[chunk.rows], np.diff(ends).view(np.int64), np.arange(len(sets))
                 if wanted is not None:
                     kept = np.flatnonzero(held(wanted.value, ids.to_numpy().view(np.uint64)) & (counts > 0))
-                sets = [_ranked(sets[i], repeated.value) for i in kept]
+                sets = [order.rank(sets[i]) for i in kept]
                 columns, names = [ids.take(pa.array(kept)), pa.array(counts[kept]), pa.array(prints[kept])], ["doc_id", "n_shingles", "print", "shingles"]
                 if wanted is None:
                     begins = [int(np.searchsorted(x, np.uint64(1 << 62))) for x in sets]
@@ -173,8 +180,13 @@ def _compare(percent: int):
     return compare
 
 
-def _postings(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Where each prefix shingle that several different sets hold stands, and how large a set can be that is similar and shares no earlier one."""
+def _classes(sets: DataFrame) -> DataFrame:
+    """One document for all that have the same set."""
+    return sets.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("node"))
+
+
+def _meeting(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The prefix shingles that several different sets hold, with their places in those sets."""
     entries = sets.select("n_shingles", "print", F.posexplode("shingles").alias("at", "shingle"), "places").select("n_shingles", "print", "shingle", F.col("places")[F.col("at")].alias("place")).distinct()
     table = bitmap(entries.groupBy("shingle").count().where("count > 1"), "shingle")
 
@@ -182,12 +194,40 @@ def _postings(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(held(table.value, batch.column("shingle").to_numpy().view(np.uint64))))
 
+    return entries.mapInArrow(shared, entries.schema).join(classes, ["n_shingles", "print"])
+
+
+def _postings(found: DataFrame, percent: int) -> DataFrame:
+    """Add to each shingle of a set how large a similar set can be that shares no earlier one, and how many sets share it."""
     left = (F.col("n_shingles") - F.col("place")) * (100 + percent) - F.col("n_shingles") * percent
     reach = F.least(F.floor(left / percent), F.floor(F.col("n_shingles") * 100 / percent))
     # Similar sets are of the same or of neighbouring scales.
     scale = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n_shingles")
-    found = entries.mapInArrow(shared, entries.schema).join(classes, ["n_shingles", "print"])
-    return saved(found.select("shingle", "node", "n_shingles", scale.cast("long").alias("scale"), reach.cast("long").alias("reach")), "postings")
+    members = found.groupBy("shingle").agg(F.count("*").alias("members"))
+    columns = ["shingle", "members", "node", "n_shingles", scale.cast("long").alias("scale"), reach.cast("long").alias("reach")]
+    return saved(found.join(members, "shingle").where("members > 1").select(columns), "postings")
+
+
+def _pairs(short: DataFrame, long: DataFrame, percent: int) -> DataFrame:
+    """Pairs that connect all sets that can be similar, from the short and the long lists of sets that share a shingle.
+
+    Similar sets share several shingles of their prefixes, and the more, the closer they are in size. In
+    short lists every pair is counted. In long ones, sets of like size meet as a star around the first
+    one; stars of neighbouring sizes are joined unless no pair between them can be similar.
+    """
+    in_long = long.groupBy("node").agg(F.count("*").alias("others"))
+    known = short.join(in_long, "node", "left").select("shingle", "node", "n_shingles", F.coalesce("others", F.lit(0)).alias("others"))
+    second = known.toDF("shingle", "second", "second_size", "second_others")
+    smaller, larger = F.least("n_shingles", "second_size"), F.greatest("n_shingles", "second_size")
+    common = F.ceil((smaller + larger) * percent / (100 + percent)) + 1 - F.ceil(larger * percent / 100)
+    met = known.join(second, "shingle").where((F.col("node") < F.col("second")) & (larger * percent <= smaller * 100))
+    enough = F.count("*") + F.first(F.least("others", "second_others")) >= F.first(common)
+    pairs = met.groupBy("node", "second").agg(enough.alias("enough")).where("enough").select("node", F.col("second").alias("first"))
+
+    stars = long.groupBy("shingle", "scale").agg(F.min("node").alias("first"), F.max("reach").alias("reach"), F.min("n_shingles").alias("least"))
+    below = stars.select("shingle", (F.col("scale") + 1).alias("scale"), F.col("first").alias("node"), F.col("reach").alias("other_reach"))
+    bridges = stars.join(below, ["shingle", "scale"]).where("other_reach >= least").select("node", "first")
+    return pairs.union(long.join(stars.select("shingle", "scale", "first"), ["shingle", "scale"]).select("node", "first")).union(bridges)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -207,16 +247,21 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     a task of bounded size.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    repeated = _repeated(documents, size)
-    sets = saved(documents.mapInArrow(_ordered_sets(repeated, size, percent), SETS.replace("shingles array", "places array<long>, shingles array")), "prefixes")
-    whole = sets.where("n_shingles > 0")
-    classes = whole.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("node"))
-    postings = _postings(whole, classes, percent)
-    # Sets of like size meet as a star around the first one; stars of neighbouring sizes are joined unless no pair between them can be similar.
-    stars = postings.groupBy("shingle", "scale").agg(F.min("node").alias("first"), F.max("reach").alias("reach"), F.min("n_shingles").alias("least"))
-    smaller = stars.select("shingle", (F.col("scale") + 1).alias("scale"), F.col("first").alias("other"), F.col("reach").alias("other_reach"))
-    bridges = stars.join(smaller, ["shingle", "scale"]).where("other_reach >= least").select("first", "other")
-    meets = postings.join(stars, ["shingle", "scale"]).select("node", "first").union(bridges)
+    order = _order(documents, size, skipped=1)
+    sets = saved(documents.mapInArrow(_ordered_sets(order, size, percent), PREFIXES), "prefixes")
+    classes = _classes(sets)
+    # Most documents meet no other. Among the rest, and with one document for equal sets, far more shingles are rare.
+    likely = bitmap(_meeting(sets, classes).select("node").distinct(), "node")
+
+    def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(held(likely.value, batch.column("doc_id").to_numpy().view(np.uint64))))
+
+    documents = saved(documents.mapInArrow(meeting, documents.schema), "candidates")
+    order = _order(documents, size, skipped=0)
+    prefixes = saved(documents.mapInArrow(_ordered_sets(order, size, percent), PREFIXES), "prefixes")
+    postings = _postings(_meeting(prefixes, _classes(prefixes)), percent)
+    meets = _pairs(postings.where(F.col("members") <= SHORT_LIST), postings.where(F.col("members") > SHORT_LIST), percent)
     clusters = components(meets)
     members = saved(
         clusters.union(clusters.select("component", "component").distinct())
@@ -228,7 +273,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     # A stored table has a known size, so Spark need not shuffle the whole sets to meet a small one.
     placed = saved(members.join(blocks, "cluster"), "placed")
     pairs = (
-        documents.mapInArrow(_ordered_sets(repeated, size, percent, bitmap(members, "doc_id")), SETS)
+        documents.mapInArrow(_ordered_sets(order, size, percent, bitmap(members, "doc_id")), SETS)
         .join(placed, ["doc_id", "n_shingles", "print"])
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.llm.near_duplicates import _ordered_sets, _similar, near_duplicate_groups, near_duplicates
+from tessera.llm.near_duplicates import Order, _ordered_sets, _similar, near_duplicate_groups, near_duplicates
 
 
 def shingles(text):
@@ -67,7 +67,7 @@ def test_odd_rows(spark):
 def test_prints_do_not_depend_on_how_texts_are_dealt_into_batches():
     texts = [" ".join(f"w{i * j % 97}" for j in range(40 + i)) for i in range(50)] * 4
     rows = pa.RecordBatch.from_arrays([pa.array(range(200), pa.int64()), pa.array(texts)], ["doc_id", "text"])
-    scan = _ordered_sets(SimpleNamespace(value=np.zeros(1 << 13, np.uint8)), 5, 75)
+    scan = _ordered_sets(Order(SimpleNamespace(value=np.zeros(1 << 13, np.uint8)), 1), 5, 75)
 
     def prints(size):
         return [p for b in scan(rows.slice(at, size) for at in range(0, 200, size)) for p in b.column("print").to_pylist()]
