@@ -28,9 +28,9 @@ from tessera.llm.tables import saved
 from tessera.session import load_table
 
 LETTERS = alphabet(WHITE_SPACE, fold_case=True)
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 21
 STRETCHES = 16
-SHORT_LIST = 64
+SHORT_LIST = 256
 
 
 def _shingles(chunk, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def host(url: str) -> F.Column:
-    """The lower-case host of an address, without user, port and final dot; null if there is none."""
-    found = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """The lower-case host of an address, without user, port and final dot; null if there is none.
+
+    User data ends at the last @ before the path; an IPv6 address keeps its brackets.
+    """
+    found = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#\\]*@)?(\[[0-9a-f:.]+\]|[^/?#:@\\]+)", 1)
     return F.nullif(F.regexp_replace(found, r"\.$", ""), F.lit(""))
 
 

@@ -1,6 +1,6 @@
 from datetime import datetime, timedelta
 
-from tessera.llm.url_lists import listed_when_fetched
+from tessera.llm.url_lists import host, listed_when_fetched
 
 DAY = datetime(2024, 1, 1)
 
@@ -25,6 +25,12 @@ def test_lists_hold_as_of_the_fetch(spark):
         assert (r.entries, r.listed) == (want, bool(want))
 
 
+def test_hosts(spark):
+    hosts = {"http://a@b@evil.example/": "evil.example", "http://[2001:DB8::1]:80/": "[2001:db8::1]", "http://a.example/x@y": "a.example", "http://a.example\\@b.example": "a.example", "http:///x": None}
+    got = spark.createDataFrame([(u,) for u in hosts], "url string").select("url", host("url"))
+    assert dict(map(tuple, got.collect())) == hosts
+
+
 def test_empty_tables(spark):
     captures = spark.createDataFrame([("http://a.example", DAY)], "url string, fetched_at timestamp")
     changes = spark.createDataFrame([], "entry string, changed_at timestamp, listed boolean")
