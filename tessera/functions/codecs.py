@@ -46,7 +46,7 @@ def format_fields(cols: list[Column | str], sep: str) -> Column:
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])
 
 
-_NAMED_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")]
+_NAMED_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"), ("\b", "\\b"), ("\f", "\\f")]
 
 
 def json_string(c: Column | str) -> Column:
@@ -56,7 +56,7 @@ def json_string(c: Column | str) -> Column:
         s = F.replace(s, F.lit(raw), F.lit(escaped))
     for code in range(0x20):
         ch = chr(code)
-        if ch in "\n\r\t":
+        if ch in "\n\r\t\b\f":
             continue
         s = F.replace(s, F.lit(ch), F.lit(f"\\u{code:04X}"))
     return F.concat(F.lit('"'), s, F.lit('"'))

@@ -12,10 +12,11 @@ Every step is a grouped aggregate with a map-side partial (``max`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
+CELL_SCHEMA = "row_key binary, family string, qualifier string, value binary, version long"
 CELL_ID = ["row_key", "family", "qualifier"]
 
 
@@ -70,6 +71,29 @@ def put_cells(table: DataFrame | None, puts: DataFrame, declared: list[str]) ->
     return latest_cells(merged), rejected
 
 
+def append_puts(puts: DataFrame, table_dir: str, batch: int, declared: list[str]) -> DataFrame:
+    """Add a batch of puts to a stored table by writing only its own cells; returns the rejected puts.
+
+    A batch that is applied again replaces its own files.
+    """
+    accepted, rejected = split_families(puts.select(*CELL_COLUMNS), declared)
+    latest_cells(accepted).write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
+    return rejected
+
+
+def read_cells(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest cells of a table stored by :func:`append_puts`."""
+    return latest_cells(spark.read.schema(CELL_SCHEMA).parquet(table_dir))
+
+
+def compact_cells(spark: SparkSession, table_dir: str, new_dir: str) -> None:
+    """Copy a stored table without its replaced cells, so that reads need not pass over them.
+
+    The copy is batch 0 of a new table; later puts go there. Readers of the old folder are not disturbed.
+    """
+    read_cells(spark, table_dir).write.parquet(f"{new_dir}/batch=0")
+
+
 def scan_rows(cells: DataFrame, families: list[str] | None = None) -> DataFrame:
     """``row_key, cells``: each row as family -> qualifier -> value, ordered by row key.
 

@@ -14,6 +14,8 @@ key alone otherwise.
   and then replace exactly those partitions through dynamic partition
   overwrite. One writer at a time is assumed; a batch is not
   atomic across partitions.
+  A partition's folder is named by a mark and its value, so that a null and an
+  empty value stay apart; the rows hold the value itself.
 * ``upsert_keep_existing`` only appends rows whose key is not stored yet.
 
 Rows with a null key have no identity and go to a side folder.
@@ -23,13 +25,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import shared_root
 
 
+FOLDER = "partition_folder"
+
+
 @dataclass(frozen=True)
 class KeySpec:
     """How rows of a keyed table are identified and ordered."""
@@ -74,6 +79,11 @@ def _prepare(batch: DataFrame, spec: KeySpec, rejected_dir: str | None) -> DataF
     return precombine(keyed, spec.identity, list(spec.order), spec.columns)
 
 
+def _folder(spec: KeySpec) -> Column:
+    """The folder of a row's partition."""
+    return F.coalesce(F.concat(F.lit("="), F.col(spec.partition)), F.lit("null")).alias(FOLDER)
+
+
 def _balanced(df: DataFrame, spec: KeySpec) -> DataFrame:
     # Rebalancing on the partition column gives each partition few, full
     # files; adaptive execution still splits a partition that is too large.
@@ -81,16 +91,22 @@ def _balanced(df: DataFrame, spec: KeySpec) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, spec: KeySpec, mode: str, dynamic: bool = False, balance: bool = True) -> None:
-    writer = (_balanced(df, spec) if balance else df).write.mode(mode)
+    df = _balanced(df, spec) if balance else df
+    if spec.partition:
+        df = df.select("*", _folder(spec))
+    writer = df.write.mode(mode)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if spec.partition:
-        writer = writer.partitionBy(spec.partition)
+        writer = writer.partitionBy(FOLDER)
     writer.parquet(path)
 
 
-def read_keyed(spark: SparkSession, path: str, spec: KeySpec) -> DataFrame:
-    """Current state of the table; the declared schema keeps partition values as stored text."""
-    return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
+def read_keyed(spark: SparkSession, path: str, spec: KeySpec, folders: list[str] | None = None) -> DataFrame:
+    """Current state of the table, or of the partitions in some of its folders."""
+    if not spec.partition:
+        return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
+    stored = spark.read.schema(T.StructType([*spec.schema.fields, T.StructField(FOLDER, T.StringType())])).parquet(path)
+    return (stored if folders is None else stored.filter(F.col(FOLDER).isin(folders))).select(*spec.columns)
 
 
 def load_keyed(
@@ -114,16 +130,14 @@ def upsert_replace(
     first ordering field is greater than or equal to the stored value.
     """
     incoming = _prepare(batch, spec, rejected_dir)
-    stored = read_keyed(spark, path, spec)
-    if spec.partition:
-        # Literal values prune the scan whatever join is planned; a batch
-        # touches no more partitions than the driver lists anyway.
-        touched = [r[0] for r in incoming.select(spec.partition).distinct().collect()]
-        stored = stored.filter(F.col(spec.partition).isin([t for t in touched if t is not None]) | (F.col(spec.partition).isNull() & F.lit(None in touched)))
+    # Literal values prune the scan whatever join is planned; a batch
+    # touches no more partitions than the driver lists anyway.
+    touched = [r[0] for r in incoming.select(_folder(spec)).distinct().collect()] if spec.partition else None
+    stored = read_keyed(spark, path, spec, touched)
     # One full outer join on the identity decides every row: the incoming
     # row wins unless newest-wins is on and it is older than the stored one.
     inc = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in spec.columns])
-    on = [F.col(k) == F.col(f"_in_{k}") for k in spec.identity]
+    on = [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in spec.identity]
     joined = stored.join(inc, on=on, how="full_outer")
     has_incoming = F.col(f"_in_{spec.key}").isNotNull()
     take = has_incoming

@@ -88,7 +88,7 @@ def split_load(checked: DataFrame, table_dir: str, strict: bool = False, mode: s
     spark = checked.sparkSession
     staged = checked.withColumn("accepted", F.size("reasons") == 0)
     staged.write.mode(mode).partitionBy("accepted").parquet(table_dir)
-    stored = spark.read.parquet(table_dir)
+    stored = spark.read.schema(staged.schema).parquet(table_dir)
     if strict and not stored.filter(~F.col("accepted")).limit(1).isEmpty():
         raise ValueError(f"rows rejected by constraints; see {table_dir}/accepted=false")
     return stored

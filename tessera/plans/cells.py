@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import (
+    append_puts,
     cells_to_columns,
+    compact_cells,
     first_cell_per_family,
     int32_bytes,
     int32_value,
     int64_bytes,
     put_cells,
+    read_cells,
     rows_to_cells,
     scan_rows,
     utf8_bytes,
@@ -52,9 +55,9 @@ def cell_table_put(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_table_incremental_puts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Apply the puts in several batches to a stored table, the oldest versions last.
 
-    Every batch merges into the table stored by the one before and is stored
-    in turn; rejected puts are written per batch. The outcome does not depend
-    on how the puts are cut or ordered.
+    Every batch writes only its own cells, and reading picks the newest
+    version of each; rejected puts are written per batch. The table is compacted before the last
+    batch. The outcome does not depend on how the puts are cut or ordered.
     """
     work = run_dir(spark, "cell-batches")
     puts = load_table(spark, data_dir, "cell_puts")
@@ -62,13 +65,12 @@ def cell_table_incremental_puts(spark: SparkSession, data_dir: str, batches: int
     cuts = [low + (high - low) * i // batches for i in range(1, batches)]
     version = F.col("version")
     newer = [(version >= a) & (version < b) for a, b in zip(cuts, cuts[1:])] + [version >= cuts[-1]]
-    table = None
-    for i, part in enumerate([*newer, version.isNull() | (version < cuts[0])]):
-        merged, rejected = put_cells(table, puts.filter(part), DECLARED_FAMILIES)
-        rejected.write.parquet(f"{work}/rejected/batch={i}")
-        merged.write.parquet(f"{work}/cells/batch={i}")
-        table = spark.read.parquet(f"{work}/cells/batch={i}")
-    return table
+    for i, part in enumerate(newer):
+        append_puts(puts.filter(part), f"{work}/cells", i, DECLARED_FAMILIES).write.parquet(f"{work}/rejected/batch={i}")
+    compact_cells(spark, f"{work}/cells", f"{work}/compacted")
+    oldest = puts.filter(version.isNull() | (version < cuts[0]))
+    append_puts(oldest, f"{work}/compacted", len(newer), DECLARED_FAMILIES).write.parquet(f"{work}/rejected/batch={len(newer)}")
+    return read_cells(spark, f"{work}/compacted")
 
 
 def cell_table_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def _keyed_changes(spark: SparkSession, data_dir: str, rejected_dir: str, last:
     changes.filter(F.col("name").isNull()).write.parquet(rejected_dir)
     # One folder per batch, so that each upsert reads only its own rows.
     staged = f"{rejected_dir}-others"
-    changes.filter(F.col("name").isNotNull()).repartition("batch_no").write.partitionBy("batch_no").parquet(staged)
+    changes.filter(F.col("name").isNotNull()).hint("rebalance", "batch_no").write.partitionBy("batch_no").parquet(staged)
     return changes.sparkSession.read.schema(changes.schema).parquet(staged)
 
 

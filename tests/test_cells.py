@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import int32_bytes, int32_value, int64_bytes, put_cells, scan_rows
+from tessera.operators.cells import append_puts, compact_cells, int32_bytes, int32_value, int64_bytes, put_cells, read_cells, scan_rows
 from tessera.operators.ids import extend_id_dictionary
 from tessera.plans import cells
 from tests.oracle import assert_same_rows
@@ -93,3 +93,24 @@ def test_stored_ids_never_change(spark, tmp_path):
     both = {"c": (0, 1), "m": (1, 1), " c": (2, 2), "a": (3, 2)}
     assert add(2, "a", "m", " c") == both
     assert add(1, "m", "c") == both
+
+
+def test_a_batch_writes_only_its_own_cells(spark, tmp_path):
+    def put(*cells):
+        return spark.createDataFrame([(b"r", f, q, v, n) for f, q, v, n in cells], "row_key binary, family string, qualifier string, value binary, version long")
+
+    def files(table):
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / table).rglob("*.parquet")}
+
+    table, copy = str(tmp_path / "t"), str(tmp_path / "c")
+    append_puts(put(("f", "a", b"1", 1), ("f", "b", b"1", 5), ("f", "a", b"2", 2)), table, 0, ["f"])
+    before = files("t")
+    for _ in range(2):
+        rejected = append_puts(put(("f", "a", b"3", 3), ("f", "b", b"0", 4), ("g", "a", b"x", 9)), table, 1, ["f"])
+        assert [r.family for r in rejected.collect()] == ["g"]
+    assert before.items() <= files("t").items()
+    want = {("a", b"3", 3), ("b", b"1", 5)}
+    compact_cells(spark, table, copy)
+    for place in (table, copy):
+        assert {(r.qualifier, bytes(r.value), r.version) for r in read_cells(spark, place).collect()} == want
+    assert spark.read.parquet(copy).count() == 2

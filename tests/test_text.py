@@ -113,3 +113,11 @@ def test_word_count_independent_of_partitioning(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a.filter(F.col("n") < 1).count() == 0
+
+
+def test_json_string_escapes(spark):
+    from tessera.functions.codecs import json_string
+
+    raw = "\b\f\n\r\t\x00\x1f\\\" é"
+    got = spark.createDataFrame([(raw,)], "t string").select(json_string("t")).first()[0]
+    assert got == '"\\b\\f\\n\\r\\t\\u0000\\u001F\\\\\\" é"'

@@ -60,3 +60,10 @@ def test_json_keeps_nulls_and_unicode(spark):
     body = world.country_json(df).first().json
     assert body == '{"code":"ABC","name":"Ré \\"q\\"\\n","continent":null,"region":"r","population":5}'
     assert json.loads(body)["name"] == 'Ré "q"\n'
+
+
+def test_empty_tables_load(spark, data_root, tmp_path):
+    for table in ("country", "city", "country_language"):
+        spark.read.parquet(f"{data_root}/odd/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (world.country_constrained_load, world.country_report, world.language_speakers):
+        assert job(spark, str(tmp_path)).collect() == []
