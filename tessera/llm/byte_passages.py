@@ -18,6 +18,8 @@ from tessera.llm.word_passages import removed
 from tessera.session import load_table
 
 BYTES = alphabet(b"", fold_case=False).value
+# Every byte begins a window, so a chunk takes many times its size.
+CHUNK = 1 << 18
 
 
 class Stretches(NamedTuple):
@@ -63,14 +65,14 @@ def remove_repeated_strings(documents: DataFrame, window: int = 200) -> DataFram
     end.
     """
     documents = keyed(documents)
-    common = bitmap(repeated(hashes(documents, lambda chunk: (_stretches(chunk, window).anchors,), "hash")), "hash")
+    common = bitmap(repeated(hashes(documents, lambda chunk: (_stretches(chunk, window).anchors,), "hash", limit=CHUNK)), "hash")
 
     def wholes(chunk: Chunk) -> tuple[np.ndarray, ...]:
         found = _stretches(chunk, window)
         hit = held(common.value, found.anchors)
         return found.wholes[hit], found.anchors[hit]
 
-    once = saved(hashes(documents, wholes, "hash", "anchor").groupBy("hash").agg(F.count("*").alias("n"), F.min("anchor").alias("anchor")).where("n = 1"), "single-runs")
+    once = saved(hashes(documents, wholes, "hash", "anchor", limit=CHUNK).groupBy("hash").agg(F.count("*").alias("n"), F.min("anchor").alias("anchor")).where("n = 1"), "single-runs")
     # A run that is absent here certainly occurs twice.
     single, partly = bitmap(once, "hash"), bitmap(once, "anchor")
 
@@ -83,12 +85,12 @@ def remove_repeated_strings(documents: DataFrame, window: int = 200) -> DataFram
         values = [found.ranges.hash(at, at + window) for at in (found.windows(unsure), found.windows(held(partly.value, found.anchors) & ~unsure))]
         return (np.concatenate((values[0], np.unique(values[1]))),)
 
-    twice = saved(repeated(hashes(documents, windows, "hash")), "repeated-windows")
+    twice = saved(repeated(hashes(documents, windows, "hash", limit=CHUNK)), "repeated-windows")
     likely = bitmap(twice, "hash")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), CHUNK):
                 found = _stretches(chunk, window)
                 starts = found.windows(is_open(found))
                 values = found.ranges.hash(starts, starts + window)
@@ -104,7 +106,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 200) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), CHUNK):
                 found = _stretches(chunk, window)
                 settled = held(common.value, found.anchors) & ~is_open(found)
                 given = batch.column("starts")[chunk.rows]

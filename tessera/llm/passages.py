@@ -15,16 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import Chunk, chunks, lists
+from tessera.llm.hashing import CHUNK_BYTES, Chunk, chunks, lists
 from tessera.llm.shared_hashes import bitmap, held
 
 
-def hashes(documents: DataFrame, find: Callable[[Chunk], tuple[np.ndarray, ...]], *columns: str) -> DataFrame:
+def hashes(documents: DataFrame, find: Callable[[Chunk], tuple[np.ndarray, ...]], *columns: str, limit: int = CHUNK_BYTES) -> DataFrame:
     """The columns of hashes that ``find`` returns for the texts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), limit):
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in find(chunk)], list(columns))
 
     return documents.select("text").mapInArrow(scan, ", ".join(f"{c} long" for c in columns))

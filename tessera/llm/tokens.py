@@ -105,7 +105,10 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Codec:
-    """One worker's DuckDB connection and the ids of the pieces it has met."""
+    """One worker's DuckDB connection and the ids of the pieces it has met.
+
+    The connection is closed after each partition, since workers stay and later steps need their memory.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -113,14 +116,21 @@ class Codec:
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         alone = {part for first, second, rank in merges for part in (first, second) if rank < part}
-        self.db = duckdb.connect(config={"threads": 1})
         first, second, rank = map(pa.array, zip(*merges, strict=True))
-        table = pa.table({"first": first, "second": second, "rank": rank, "alone": pa.array([m[2] in alone for m in merges])})
-        self.db.register("given", table)
+        self.merges = pa.table({"first": first, "second": second, "rank": rank, "alone": pa.array([m[2] in alone for m in merges])})
+        self.vocabulary = pa.table({"token": pa.array(list(ranks.values()), pa.int32()), "characters": [t.decode("latin-1") for t in ranks]})
+        self.forget()
+
+    def __enter__(self) -> Codec:
+        self.db = duckdb.connect(config={"threads": 1})
+        self.db.register("given", self.merges)
         self.db.execute("CREATE TABLE merges AS SELECT first::INT AS first, second::INT AS second, rank::INT AS rank, alone FROM given")
-        self.db.register("given", pa.table({"token": pa.array(list(ranks.values()), pa.int32()), "characters": [t.decode("latin-1") for t in ranks]}))
+        self.db.register("given", self.vocabulary)
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
-        self.forget()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.db.close()
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
@@ -223,13 +233,13 @@ def tokenize(documents: DataFrame, ranks: dict[bytes, int], decoded: bool = Fals
     shared = documents.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary does not grow with the documents
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
-        for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                ids, counts = codec.encode(chunk)
-                rows = batch.slice(chunk.first, len(counts))
-                columns = [*(rows.column(c) for c in kept), pa.array(counts), _binary(ids.astype("<u4"), counts)]
-                yield pa.RecordBatch.from_arrays([*columns, *([pa.array(codec.decode(ids, counts), pa.binary())] * decoded)], [*kept, "n_tokens", "ids", *["decoded"] * decoded])
+        with _codec(shared) as codec:
+            for batch in batches:
+                for chunk in chunks(batch.column("text")):
+                    ids, counts = codec.encode(chunk)
+                    rows = batch.slice(chunk.first, len(counts))
+                    columns = [*(rows.column(c) for c in kept), pa.array(counts), _binary(ids.astype("<u4"), counts)]
+                    yield pa.RecordBatch.from_arrays([*columns, *([pa.array(codec.decode(ids, counts), pa.binary())] * decoded)], [*kept, "n_tokens", "ids", *["decoded"] * decoded])
 
     schema = documents.select(kept).schema.add("n_tokens", "long").add("ids", "binary")
     return documents.select(kept).mapInArrow(scan, schema.add("decoded", "binary") if decoded else schema)
@@ -241,11 +251,11 @@ def detokenize(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
-        for batch in batches:
-            for chunk in chunks(batch.column("ids")):
-                texts = codec.decode(np.frombuffer(chunk.data.tobytes(), "<u4"), np.diff(chunk.offsets) // 4)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c)[chunk.rows] for c in kept), pa.array(texts, pa.binary())], [*kept, "decoded"])
+        with _codec(shared) as codec:
+            for batch in batches:
+                for chunk in chunks(batch.column("ids")):
+                    texts = codec.decode(np.frombuffer(chunk.data.tobytes(), "<u4"), np.diff(chunk.offsets) // 4)
+                    yield pa.RecordBatch.from_arrays([*(batch.column(c)[chunk.rows] for c in kept), pa.array(texts, pa.binary())], [*kept, "decoded"])
 
     return tokens.select(kept).mapInArrow(scan, tokens.select(kept).schema.add("decoded", "binary"))
 
