@@ -30,6 +30,7 @@ from tessera.session import load_table
 LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 BLOCK_SHINGLES = 1 << 21
 STRETCHES = 16
+CHUNK = 1 << 18
 SHORT_LIST = 256
 
 
@@ -73,7 +74,7 @@ def _order(documents: DataFrame, size: int, skipped: int) -> Order:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), CHUNK):
                 hashes, n = np.unique(np.concatenate(_sets(chunk, size)), return_counts=True)
                 counted = hashes & np.uint64(skipped) == 0
                 yield pa.RecordBatch.from_arrays([pa.array((hashes[counted] >> np.uint64(24)).view(np.int64)), pa.array(n[counted])], ["shingle", "n"])
@@ -97,7 +98,7 @@ def _ordered_sets(order: Order, size: int, percent: int, wanted: Broadcast | Non
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), CHUNK):
                 sets = _sets(chunk, size)
                 counts = np.array([len(x) for x in sets])
                 # Sums modulo 2**64 are exact, so a set's print does not depend on the texts around it.
