@@ -17,6 +17,8 @@ key alone otherwise.
   A partition's folder is named by a mark and its value, so that a null and an
   empty value stay apart; the rows hold the value itself.
 * ``upsert_keep_existing`` only appends rows whose key is not stored yet.
+  A table without a partition column can be spread over buckets by a hash of
+  the key; a batch then opens only the buckets of its own keys.
 
 Rows with a null key have no identity and go to a side folder.
 """
@@ -37,12 +39,22 @@ FOLDER = "partition_folder"
 
 @dataclass(frozen=True)
 class KeySpec:
-    """How rows of a keyed table are identified and ordered."""
+    """How rows of a keyed table are identified and ordered.
+
+    ``buckets`` spreads a table without a partition column over so many
+    folders by a hash of the key. It is fixed when the table is created: a few
+    hundred MB of rows a bucket let small batches read little.
+    """
 
     key: str
     order: tuple[str, ...]
     partition: str | None
     schema: T.StructType
+    buckets: int = 0
+
+    @property
+    def foldered(self) -> bool:
+        return bool(self.partition or self.buckets)
 
     @property
     def identity(self) -> list[str]:
@@ -80,30 +92,37 @@ def _prepare(batch: DataFrame, spec: KeySpec, rejected_dir: str | None) -> DataF
 
 
 def _folder(spec: KeySpec) -> Column:
-    """The folder of a row's partition."""
-    return F.coalesce(F.concat(F.lit("="), F.col(spec.partition)), F.lit("null")).alias(FOLDER)
+    """The folder of a row's partition or bucket."""
+    if spec.partition:
+        return F.coalesce(F.concat(F.lit("="), F.col(spec.partition)), F.lit("null")).alias(FOLDER)
+    return F.format_string("b%d", F.pmod(F.xxhash64(spec.key), F.lit(spec.buckets))).alias(FOLDER)
+
+
+def _touched(incoming: DataFrame, spec: KeySpec) -> list[str] | None:
+    """The folders that hold whatever a batch can meet; None for a table without folders.
+
+    Literal values prune the scan whatever join is planned, and there are no
+    more of them than partitions or buckets.
+    """
+    return [r[0] for r in incoming.select(_folder(spec)).distinct().collect()] if spec.foldered else None
 
 
 def _balanced(df: DataFrame, spec: KeySpec) -> DataFrame:
-    # Rebalancing on the partition column gives each partition few, full
-    # files; adaptive execution still splits a partition that is too large.
-    return df.hint("rebalance", spec.partition) if spec.partition else df.hint("rebalance")
+    # Rebalancing on the folder gives each one few, full files; adaptive
+    # execution still splits a folder that is too large.
+    return df.select("*", _folder(spec)).hint("rebalance", FOLDER) if spec.foldered else df.hint("rebalance")
 
 
-def _write(df: DataFrame, path: str, spec: KeySpec, mode: str, dynamic: bool = False, balance: bool = True) -> None:
-    df = _balanced(df, spec) if balance else df
-    if spec.partition:
-        df = df.select("*", _folder(spec))
-    writer = df.write.mode(mode)
-    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    if spec.partition:
+def _write(balanced: DataFrame, path: str, spec: KeySpec, mode: str, dynamic: bool = False) -> None:
+    writer = balanced.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    if spec.foldered:
         writer = writer.partitionBy(FOLDER)
     writer.parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, spec: KeySpec, folders: list[str] | None = None) -> DataFrame:
     """Current state of the table, or of the partitions in some of its folders."""
-    if not spec.partition:
+    if not spec.foldered:
         return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
     stored = spark.read.schema(T.StructType([*spec.schema.fields, T.StructField(FOLDER, T.StringType())])).parquet(path)
     return (stored if folders is None else stored.filter(F.col(FOLDER).isin(folders))).select(*spec.columns)
@@ -113,7 +132,7 @@ def load_keyed(
     batch: DataFrame, path: str, spec: KeySpec, rejected_dir: str | None = None, mode: str = "errorifexists"
 ) -> None:
     """Create the table from one batch (``mode="overwrite"`` replaces an earlier one)."""
-    _write(_prepare(batch, spec, rejected_dir), path, spec, mode)
+    _write(_balanced(_prepare(batch, spec, rejected_dir), spec), path, spec, mode)
 
 
 def upsert_replace(
@@ -130,10 +149,7 @@ def upsert_replace(
     first ordering field is greater than or equal to the stored value.
     """
     incoming = _prepare(batch, spec, rejected_dir)
-    # Literal values prune the scan whatever join is planned; a batch
-    # touches no more partitions than the driver lists anyway.
-    touched = [r[0] for r in incoming.select(_folder(spec)).distinct().collect()] if spec.partition else None
-    stored = read_keyed(spark, path, spec, touched)
+    stored = read_keyed(spark, path, spec, _touched(incoming, spec))
     # One full outer join on the identity decides every row: the incoming
     # row wins unless newest-wins is on and it is older than the stored one.
     inc = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in spec.columns])
@@ -150,7 +166,7 @@ def upsert_replace(
     # replaced, and cuts the lineage back to those files.
     shared_root(spark)
     merged = _balanced(merged_rows, spec).checkpoint(eager=True)
-    _write(merged, path, spec, "overwrite", dynamic=True, balance=False)
+    _write(merged, path, spec, "overwrite", dynamic=True)
 
 
 def upsert_keep_existing(
@@ -158,9 +174,9 @@ def upsert_keep_existing(
 ) -> None:
     """Append rows whose identity is not stored; stored rows never change."""
     incoming = _prepare(batch, spec, rejected_dir)
-    stored_keys = read_keyed(spark, path, spec).select(*spec.identity)
+    stored_keys = read_keyed(spark, path, spec, _touched(incoming, spec)).select(*spec.identity)
     fresh = incoming.join(stored_keys, on=spec.identity, how="left_anti")
-    _write(fresh, path, spec, "append")
+    _write(_balanced(fresh, spec), path, spec, "append")
 
 
 def stamp_and_scale(df: DataFrame, stamp_col: str, stamp: int, scaled: str, factor: int) -> DataFrame:

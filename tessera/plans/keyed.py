@@ -8,6 +8,7 @@ the previous one stored.
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ ROW_SCHEMA = T.StructType(
 # Keyed by name within a date partition; the greatest ts, then amt, wins.
 BY_DATE = KeySpec(key="name", order=("ts", "amt"), partition="date", schema=ROW_SCHEMA)
 # Keyed by name across an unpartitioned table; ts, then amt, then date.
-BY_NAME = KeySpec(key="name", order=("ts", "amt", "date"), partition=None, schema=ROW_SCHEMA)
+BY_NAME = KeySpec(key="name", order=("ts", "amt", "date"), partition=None, schema=ROW_SCHEMA, buckets=16)
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +124,19 @@ def keyed_table_snapshot(spark: SparkSession, data_dir: str, last_batch: int = 1
     return read_keyed(spark, table, spec)
 
 
-def keyed_table_upsert_keep_existing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpartitioned table keyed by name where a stored row is never replaced."""
+def keyed_table_upsert_keep_existing(spark: SparkSession, data_dir: str, buckets: int = BY_NAME.buckets) -> DataFrame:
+    """Table keyed by name alone where a stored row is never replaced, spread over ``buckets``."""
+    spec = replace(BY_NAME, buckets=buckets)
     work = run_dir(spark, "keyed-keep")
     table = f"{work}/table"
     changes = _keyed_changes(spark, data_dir, f"{work}/rejected", None)
     for i, n in enumerate(_batch_numbers(changes, None)):
         batch = changes.filter(F.col("batch_no") == n)
         if i == 0:
-            load_keyed(batch, table, BY_NAME, mode="overwrite")
+            load_keyed(batch, table, spec, mode="overwrite")
         else:
-            upsert_keep_existing(spark, batch, table, BY_NAME)
-    return read_keyed(spark, table, BY_NAME)
+            upsert_keep_existing(spark, batch, table, spec)
+    return read_keyed(spark, table, spec)
 
 
 def keyed_table_changes_since(spark: SparkSession, data_dir: str, since: int = 9) -> DataFrame:
