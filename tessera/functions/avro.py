@@ -29,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -371,6 +371,19 @@ def from_avro_binary(value: Column, schema: dict) -> Column:
     return F.struct(datum.alias("datum"), decoded.getField("_error").alias("error"))
 
 
+def decode_values(messages: DataFrame, schema: dict) -> DataFrame:
+    """Add ``datum`` and ``error`` of each message's ``value``, as :func:`from_avro_binary` gives them.
+
+    The decoder runs once per message: Spark may not repeat it for a filter
+    on ``error``, as it may with an expression.
+    """
+    decode, _ = _decoder(schema)
+    decoded = messages.withColumn("_decoded", decode.asNondeterministic()(F.col("value")))
+    error = F.col("_decoded").getField("_error")
+    datum = F.when(error.isNull(), _nest(F.col("_decoded"), schema))
+    return decoded.select(*messages.columns, datum.alias("datum"), error.alias("error"))
+
+
 # -------------------------------------------------------------- resolution
 
 

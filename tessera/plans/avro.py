@@ -12,6 +12,7 @@ from tessera.functions.avro import (
     USER_V1,
     USER_V2,
     check_resolvable,
+    decode_values,
     from_avro_binary,
     resolve,
     schema_for_struct,
@@ -62,8 +63,7 @@ def user_text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the Avro user topic whose value is not one valid v1 datum, with the fault."""
     msgs = distinct_messages(load_table(spark, data_dir, "user_avro_messages"), ["value"])
-    _, bad = decode_topic(msgs, USER_V1)
-    return bad.select("partition", "offset", "value", "error")
+    return decode_values(msgs, USER_V1).filter(F.col("error").isNotNull()).select("partition", "offset", "value", "error")
 
 
 def user_payloads(users: DataFrame) -> DataFrame:
@@ -104,27 +104,29 @@ def avro_struct_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("d.datum.name", "d.datum.id", "d.datum.age")
 
 
-def decode_topic(messages: DataFrame, writer: dict, reader: dict | None = None) -> tuple[DataFrame, DataFrame]:
+def decode_topic(messages: DataFrame, writer: dict, store: str, reader: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine): each message's value decoded as one datum of ``writer``.
 
-    With a ``reader`` schema the datum is resolved to it by field name. The
-    quarantine keeps the envelope and the fault of every undecodable value.
+    Every message is decoded once and written to the new folder ``store``, from
+    which both results are read. With a ``reader`` schema the datum is resolved
+    to it by field name. The quarantine keeps the envelope and the fault of every
+    undecodable value.
     """
     if reader is not None:
         check_resolvable(writer, reader)
-    decoded = messages.withColumn("_d", from_avro_binary(F.col("value"), writer))
-    good = decoded.filter(F.col("_d.error").isNull())
-    bad = decoded.filter(F.col("_d.error").isNotNull()).withColumn("error", F.col("_d.error")).drop("_d")
-    datum = F.col("_d.datum") if reader is None else resolve(F.col("_d.datum"), writer, reader)
-    return good.withColumn("_d", datum).select("*", "_d.*").drop("_d"), bad
+    decoded = decode_values(messages, writer).withColumn("valid", F.col("error").isNull())
+    decoded.write.partitionBy("valid").parquet(store)
+    stored = messages.sparkSession.read.schema(decoded.schema).parquet(store)
+    datum = F.col("datum") if reader is None else resolve(F.col("datum"), writer, reader)
+    rows = stored.filter("valid").select(*messages.columns, datum.alias("datum")).select(*messages.columns, "datum.*")
+    return rows, stored.filter("NOT valid").select(*messages.columns, "error")
 
 
 def avro_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Avro messages written with v1, read under v2; invalid values are quarantined."""
+    """Avro messages written with v1, read under v2; invalid values stay in the store of decoded messages."""
     work = run_dir(spark, "avro-upgrade")
     msgs = distinct_messages(load_table(spark, data_dir, "user_avro_messages"))
-    rows, bad = decode_topic(msgs, USER_V1, USER_V2)
-    bad.write.parquet(f"{work}/quarantine")
+    rows, _ = decode_topic(msgs, USER_V1, f"{work}/decoded", USER_V2)
     return rows.select("partition", "offset", "name", "uuid", "id", "age", "user_address")
 
 

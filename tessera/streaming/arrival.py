@@ -62,8 +62,8 @@ def arrival_windows(tokens: DataFrame, size: str, slide: str | None = None) -> D
 
     ``size`` and ``slide`` are durations such as ``30 seconds``; windows are
     aligned to the epoch, and without a slide they do not overlap. All words of a
-    micro-batch arrive when it starts. Each task counts its own words before the
-    shuffle, so a frequent word is one row per task. Null words are left out.
+    micro-batch arrive when it starts. Words are counted per Arrow batch before the
+    shuffle, so a frequent word is one row for thousands of tokens. Null words are left out.
     """
     length, step = (int(pd.Timedelta(d).total_seconds() * 1000) for d in (size, slide or size))
     if not 0 < step <= length:

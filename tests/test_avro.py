@@ -14,6 +14,7 @@ from tessera.functions.avro import (
     USER_V2,
     AvroSchemaError,
     check_resolvable,
+    decode_values,
     from_avro_binary,
     to_avro_binary,
 )
@@ -318,3 +319,20 @@ def test_separators_are_literal(spark):
 
     df = spark.createDataFrame([("ab|1|2",)], "t string")
     assert tuple(df.select(*parse_fields("t", "|", avro.USER_FIELDS)).first()) == ("ab", 1, 2)
+
+
+def test_messages_are_decoded_once_for_rows_and_quarantine(spark, tmp_path):
+    # Made-up users, one of them cut short.
+    users = spark.createDataFrame([(i, f"user-{i}", i, 30) for i in range(40)], "offset long, name string, id long, age int")
+    good = users.select("offset", to_avro_binary(F.struct("name", "id", "age"), USER_BASIC).alias("value"))
+    messages = good.withColumn("value", F.when(F.col("offset") == 7, F.expr("substring(value, 1, 3)")).otherwise(F.col("value")))
+
+    def decoders(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+    decoded = decode_values(messages, USER_BASIC)
+    assert decoders(decoded.filter("error IS NULL").select("datum.name", "error")) == 1
+    rows, bad = avro.decode_topic(messages, USER_BASIC, str(tmp_path / "decoded"))
+    assert decoders(rows) == decoders(bad) == 0
+    assert sorted((r.offset, r.name, r.id, r.age) for r in rows.collect()) == [(i, f"user-{i}", i, 30) for i in range(40) if i != 7]
+    assert [(r.offset, r.error) for r in bad.collect()] == [(7, "bad string length")]
