@@ -6,24 +6,27 @@ brought together on those alone. Most documents begin with shingles that no
 other one holds and meet none. Length and positional filters part the others
 where no pair of them can reach the threshold, a suffix filter
 discards most pairs before the sets are compared, and each pair is compared once.
+Passages that many documents share chain dissimilar ones into large clusters.
+Those are parted first by short sketches of the sets, so that whole sets are
+copied only within what may be one group.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 from tessera.llm.hashing import WHITE_SPACE, Ranges, alphabet, chunks, lists, mix, words
-from tessera.llm.shared_hashes import bitmap, held
+from tessera.llm.shared_hashes import BITS, bitmap, held
 from tessera.llm.tables import saved
 from tessera.session import load_table
 
@@ -32,6 +35,9 @@ BLOCK_SHINGLES = 1 << 21
 STRETCHES = 16
 CHUNK = 1 << 18
 SHORT_LIST = 256
+# A sketch takes some bits for each shingle, and at least 32 bytes.
+BLOCK_SKETCHED = 1 << 23
+LEAST_BUCKETS = 256
 
 
 def _shingles(chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +58,14 @@ def _sets(chunk, size: int) -> list[np.ndarray]:
     return [np.unique(x) for x in np.split(hashes[np.argsort(text, kind="stable")], cuts)]
 
 
+def _prints(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The size and the print of each set."""
+    counts = np.array([len(x) for x in sets])
+    # Sums modulo 2**64 are exact, so a set's print does not depend on the texts around it.
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(np.concatenate(sets)), dtype=np.uint64)))
+    return counts, np.diff(sums[np.concatenate(([0], np.cumsum(counts)))]).view(np.int64)
+
+
 class Order(NamedTuple):
     """What puts rare shingles first: a bitmap of those that several documents hold.
 
@@ -100,11 +114,8 @@ def _ordered_sets(order: Order, size: int, percent: int, wanted: Broadcast | Non
         for batch in batches:
             for chunk in chunks(batch.column("text"), CHUNK):
                 sets = _sets(chunk, size)
-                counts = np.array([len(x) for x in sets])
-                # Sums modulo 2**64 are exact, so a set's print does not depend on the texts around it.
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(np.concatenate(sets)), dtype=np.uint64)))
-                ends = sums[np.concatenate(([0], np.cumsum(counts)))]
-                ids, prints, kept = batch.column("doc_id")[chunk.rows], np.diff(ends).view(np.int64), np.arange(len(sets))
+                counts, prints = _prints(sets)
+                ids, kept = batch.column("doc_id")[chunk.rows], np.arange(len(sets))
                 if wanted is not None:
                     kept = np.flatnonzero(held(wanted.value, ids.to_numpy().view(np.uint64)) & (counts > 0))
                 sets = [order.rank(sets[i]) for i in kept]
@@ -120,53 +131,61 @@ def _ordered_sets(order: Order, size: int, percent: int, wanted: Broadcast | Non
     return scan
 
 
-def _similar(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect whatever the pairs between two groups of sets connect.
+def _forest(sizes: np.ndarray, side: np.ndarray, percent: int, similar: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect whatever the similar pairs of sets connect, between the two sides if there are two.
 
     Sets reached from one another are not compared again, so the links form a
     forest: a group of near copies takes few comparisons and gives few links.
-    With ``right`` None, the pairs within ``left``.
+    ``similar`` chooses from the sets of a fitting size, given how many elements may differ.
     """
-    sets = left + (right or [])
-    side = np.repeat([0, 1 if right else 0], [len(left), len(right or [])])
-    sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    begins = np.concatenate(([0], np.cumsum(sizes)))
-    # How many elements of each set lie in each stretch of the common order.
-    stretch = codes * STRETCHES // (int(codes.max()) + 1)
-    spread = np.zeros((len(sets), STRETCHES), np.int64)
-    np.add.at(spread, (np.repeat(np.arange(len(sets)), sizes), stretch), 1)
-    mark = np.zeros(int(codes.max()) + 1, bool)
-    waiting, seen = np.ones(len(sets), bool), []
-    for first in range(len(sets)):
+    waiting, seen, sides = np.ones(len(sizes), bool), [], side.any()
+    for first in range(len(sizes)):
         if not waiting[first]:
             continue
         waiting[first] = False
         seen.append(first)
         while seen:
             one = seen.pop()
-            others = np.flatnonzero(waiting & (side != side[one])) if right else np.flatnonzero(waiting)
+            others = np.flatnonzero(waiting & (side != side[one])) if sides else np.flatnonzero(waiting)
             low, high = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
             others = others[100 * low >= percent * high]
             # The least common part that reaches the threshold leaves room for so many differing elements.
             needed = -(-percent * (sizes[others] + sizes[one]) // (100 + percent))
-            apart = np.abs(spread[others] - spread[one]).sum(axis=1)
-            others = others[apart <= sizes[others] + sizes[one] - 2 * needed]
-            if not len(others):
-                continue
-            mine = codes[begins[one] : begins[one + 1]]
-            mark[mine] = True
-            counts = sizes[others]
-            ends = np.cumsum(counts)
-            flat = np.arange(ends[-1]) + np.repeat(begins[others] - (ends - counts), counts)
-            common = np.add.reduceat(mark[codes[flat]], ends - counts, dtype=np.int64)
-            mark[mine] = False
-            for other in others[100 * common >= percent * (counts + sizes[one] - common)].tolist():
+            for other in similar(one, others, sizes[others] + sizes[one] - 2 * needed).tolist():
                 waiting[other] = False
                 seen.append(other)
                 yield one, other
 
 
+def _similar(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between two groups of sets, or within ``left`` if ``right`` is None."""
+    sets = left + (right or [])
+    side = np.repeat([0, 1 if right else 0], [len(left), len(right or [])])
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    # How many elements of each set lie in each stretch of the common order.
+    stretch = codes * STRETCHES // (int(codes.max()) + 1)
+    spread = np.zeros((len(sets), STRETCHES), np.int64)
+    np.add.at(spread, (np.repeat(np.arange(len(sets)), sizes), stretch), 1)
+    mark = np.zeros(int(codes.max()) + 1, bool)
+
+    def similar(one: int, others: np.ndarray, room: np.ndarray) -> np.ndarray:
+        others = others[np.abs(spread[others] - spread[one]).sum(axis=1) <= room]
+        if not len(others):
+            return others
+        mine = codes[begins[one] : begins[one + 1]]
+        mark[mine] = True
+        counts = sizes[others]
+        ends = np.cumsum(counts)
+        flat = np.arange(ends[-1]) + np.repeat(begins[others] - (ends - counts), counts)
+        common = np.add.reduceat(mark[codes[flat]], ends - counts, dtype=np.int64)
+        mark[mine] = False
+        return others[100 * common >= percent * (counts + sizes[one] - common)]
+
+    return _forest(sizes, side, percent, similar)
+
+
 def _compare(percent: int):
     """A function for ``applyInPandas``: links between the sets of two blocks."""
 
@@ -181,6 +200,54 @@ def _compare(percent: int):
     return compare
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each of two to four buckets a shingle, whether it holds an odd number of them.
+
+    Sets differ in at least as many elements as their sketches do in bits.
+    """
+    buckets = max(LEAST_BUCKETS, 2 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1).tobytes()
+
+
+def _folded(sketches: Iterable[bytes]) -> np.ndarray:
+    """Sketches with as many buckets as the shortest one, as rows of 64-bit words."""
+    words = [np.frombuffer(x, np.uint64) for x in sketches]
+    least = min(map(len, words))
+    return np.stack([np.bitwise_xor.reduce(x.reshape(-1, least), axis=0) for x in words])
+
+
+def _sketched_sets(size: int, wanted: Broadcast):
+    """A function for ``mapInArrow``: the sketches of the documents in ``wanted``, a bitmap of doc_ids."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(held(wanted.value, batch.column("doc_id").to_numpy().view(np.uint64))))
+            for chunk in chunks(batch.column("text"), CHUNK):
+                sets = _sets(chunk, size)
+                columns = [batch.column("doc_id")[chunk.rows], *map(pa.array, _prints(sets)), pa.array([_sketch(x) for x in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print", "sketch"])
+
+    return scan
+
+
+def _may_link(percent: int):
+    """A function for ``applyInPandas``: links between the sets of two blocks whose sketches do not rule them out."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        side = (rows["block"] != rows["low"]).to_numpy().astype(int)
+        if rows["low"].iloc[0] != rows["high"].iloc[0] and side.min() == side.max():
+            return pd.DataFrame({"a": [], "b": []})
+        nodes, table = rows["node"].to_numpy(), _folded(rows["sketch"])
+
+        def similar(one: int, others: np.ndarray, room: np.ndarray) -> np.ndarray:
+            return others[np.bitwise_count(table[others] ^ table[one]).sum(axis=1, dtype=np.int64) <= room]
+
+        links = np.array(list(_forest(rows["n_shingles"].to_numpy(), side, percent, similar)), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+
+    return compare
+
+
 def _classes(sets: DataFrame) -> DataFrame:
     """One document for all that have the same set."""
     return sets.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("node"))
@@ -189,7 +256,8 @@ def _classes(sets: DataFrame) -> DataFrame:
 def _meeting(sets: DataFrame, classes: DataFrame) -> DataFrame:
     """The prefix shingles that several different sets hold, with their places in those sets."""
     entries = sets.select("n_shingles", "print", F.posexplode("shingles").alias("at", "shingle"), "places").select("n_shingles", "print", "shingle", F.col("places")[F.col("at")].alias("place")).distinct()
-    table = bitmap(entries.groupBy("shingle").count().where("count > 1"), "shingle")
+    held_by_sets = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    table = bitmap(entries.groupBy("shingle").count().where("count > 1"), "shingle", max(BITS, min(30, held_by_sets.bit_length() + 3)))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,14 +266,17 @@ def _meeting(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return entries.mapInArrow(shared, entries.schema).join(classes, ["n_shingles", "print"])
 
 
+def _scale(percent: int) -> Column:
+    """Similar sets are of the same or of neighbouring scales."""
+    return F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9).cast("long") if percent < 100 else F.col("n_shingles")
+
+
 def _postings(found: DataFrame, percent: int) -> DataFrame:
     """Add to each shingle of a set how large a similar set can be that shares no earlier one, and how many sets share it."""
     left = (F.col("n_shingles") - F.col("place")) * (100 + percent) - F.col("n_shingles") * percent
     reach = F.least(F.floor(left / percent), F.floor(F.col("n_shingles") * 100 / percent))
-    # Similar sets are of the same or of neighbouring scales.
-    scale = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n_shingles")
     members = found.groupBy("shingle").agg(F.count("*").alias("members"))
-    columns = ["shingle", "members", "node", "n_shingles", scale.cast("long").alias("scale"), reach.cast("long").alias("reach")]
+    columns = ["shingle", "members", "node", "n_shingles", _scale(percent).alias("scale"), reach.cast("long").alias("reach")]
     return saved(found.join(members, "shingle").where("members > 1").select(columns), "postings")
 
 
@@ -231,6 +302,37 @@ def _pairs(short: DataFrame, long: DataFrame, percent: int) -> DataFrame:
     return pairs.union(long.join(stars.select("shingle", "scale", "first"), ["shingle", "scale"]).select("node", "first")).union(bridges)
 
 
+def _members(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets in each cluster that the links connect, and into how many blocks the cluster is cut."""
+    clusters = components(links)
+    members = saved(
+        clusters.union(clusters.select("component", "component").distinct())
+        .toDF("doc_id", "cluster")
+        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id"),
+        "members",
+    )
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    # A stored table has a known size, so Spark need not shuffle the whole sets to meet a small one.
+    return saved(members.join(blocks, "cluster"), "placed")
+
+
+def _parted(large: DataFrame, documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Part clusters where the sketches of their sets allow no link."""
+    scaled = large.drop("blocks").withColumn("scale", _scale(percent))
+    weights = scaled.groupBy("cluster", "scale").agg(F.sum(F.col("n_shingles") + LEAST_BUCKETS).alias("weight"))
+    parts = weights.groupBy("cluster").agg(F.ceil(F.max("weight") / BLOCK_SKETCHED).alias("parts"))
+    placed = saved(scaled.join(parts, "cluster"), "sketched")
+    # Rows that repeat a doc_id have several sketches, so each is told by its own size and print.
+    pairs = (
+        documents.mapInArrow(_sketched_sets(size, bitmap(placed, "doc_id")), "doc_id long, n_shingles long, print long, sketch binary")
+        .join(placed, ["doc_id", "n_shingles", "print"])
+        .withColumn("block", F.col("scale") * F.col("parts") + F.pmod(F.xxhash64("doc_id"), "parts"))
+        .withColumn("other", F.explode(F.sequence((F.col("scale") - 1) * F.col("parts"), (F.col("scale") + 2) * F.col("parts") - 1)))
+        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    )
+    return _members(pairs.groupBy("cluster", "low", "high").applyInPandas(_may_link(percent), "a long, b long"), classes)
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -244,8 +346,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     several texts.
 
     Equal sets are compared once. Candidates that share prefix shingles form
-    clusters; a large cluster is cut into blocks, and every pair of blocks is
-    a task of bounded size.
+    clusters; a large cluster is parted by sketches. What is still large is cut
+    into blocks, and every pair of blocks is a task of bounded size.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     order = _order(documents, size, skipped=1)
@@ -263,18 +365,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     prefixes = saved(documents.mapInArrow(_ordered_sets(order, size, percent), PREFIXES), "prefixes")
     postings = _postings(_meeting(prefixes, _classes(prefixes)), percent)
     meets = _pairs(postings.where(F.col("members") <= SHORT_LIST), postings.where(F.col("members") > SHORT_LIST), percent)
-    clusters = components(meets)
-    members = saved(
-        clusters.union(clusters.select("component", "component").distinct())
-        .toDF("doc_id", "cluster")
-        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id"),
-        "members",
-    )
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    # A stored table has a known size, so Spark need not shuffle the whole sets to meet a small one.
-    placed = saved(members.join(blocks, "cluster"), "placed")
+    placed = _members(meets, classes)
+    large = placed.where("blocks > 1")
+    if large.head(1):
+        placed = saved(placed.where("blocks = 1").unionByName(_parted(large, documents, classes, size, percent)), "placed")
     pairs = (
-        documents.mapInArrow(_ordered_sets(order, size, percent, bitmap(members, "doc_id")), SETS)
+        documents.mapInArrow(_ordered_sets(order, size, percent, bitmap(placed, "doc_id")), SETS)
         .join(placed, ["doc_id", "n_shingles", "print"])
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

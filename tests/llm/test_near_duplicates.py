@@ -3,11 +3,13 @@ import re
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.llm.near_duplicates import Order, _ordered_sets, _similar, near_duplicate_groups, near_duplicates
+from tessera.llm import near_duplicates as module
+from tessera.llm.near_duplicates import Order, _may_link, _ordered_sets, _similar, _sketch, near_duplicate_groups, near_duplicates
 
 
 def shingles(text):
@@ -95,3 +97,42 @@ def test_links_connect_what_all_pairs_connect(sets, cut):
     pairs = [(a, b) for b in range(len(sets)) for a in range(b)]
     assert groups(_similar(arrays, None, 75)) == groups(p for p in pairs if near(*p))
     assert groups(_similar(arrays[:cut], arrays[cut:], 75)) == groups((a, b) for a, b in pairs if a < cut <= b and near(a, b))
+
+
+def test_large_clusters_are_parted_before_sets_are_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    shared = [f"s{i}" for i in range(60)]
+    documents = []
+    for i in range(90):
+        own = [f"d{i // 3}-{j}" for j in range(rng.randrange(80, 200) if i % 3 == 0 else len(own))]
+        own[i % 3 * 7] = f"x{i}"
+        documents.append((i, " ".join(shared + own)))
+    whole = expected(documents)
+    rows = spark.createDataFrame(documents, "doc_id long, text string")
+    monkeypatch.setattr(module, "SHORT_LIST", 8)
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 700)
+    monkeypatch.setattr(module, "BLOCK_SKETCHED", 4000)
+    placed, parted = [], module._parted
+
+    def kept(large, *rest):
+        placed.append((large, parted(large, *rest)))
+        return placed[-1][1]
+
+    monkeypatch.setattr(module, "_parted", kept)
+    assert {r[0]: tuple(r[1:]) for r in near_duplicates(rows).collect()} == whole
+    (before, after), = placed
+    assert before.agg({"blocks": "max"}).first()[0] > 10
+    assert after.agg({"blocks": "max"}).first()[0] <= 2
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 900))
+def test_sketches_rule_out_no_similar_sets(seed, size):
+    rng = np.random.default_rng(seed)
+    one = rng.integers(0, 2**64, size, np.uint64, endpoint=False)
+    near = np.concatenate((one[: size - size // 8], rng.integers(0, 2**64, size // 9, np.uint64)))
+    sets = [one, near, rng.integers(0, 2**64, size, np.uint64)]
+    rows = pd.DataFrame({"node": [5, 6, 7], "n_shingles": [len(x) for x in sets], "sketch": [_sketch(x) for x in sets], "low": 3, "high": 4, "block": [3, 4, 4]})
+    links = set(map(frozenset, _may_link(75)(rows)[["a", "b"]].astype(int).to_numpy().tolist()))
+    assert {5, 6} in links
+    assert size < 40 or {5, 7} not in links
