@@ -1,7 +1,11 @@
 import hashlib
 from collections import Counter
 
-from tessera.llm.byte_passages import remove_repeated_strings, repeated_strings_removed
+import numpy as np
+from pyspark.sql import functions as F
+
+from tessera.llm.byte_passages import _bits, remove_repeated_strings, repeated_strings_removed
+from tessera.llm.shared_hashes import bitmap, held, held_twice, in_two_places
 from tessera.llm.word_passages import known_passages_removed, remove_known_passages
 
 
@@ -61,3 +65,13 @@ def test_odd_rows(spark):
     got = remove_repeated_strings(rows, 9).collect()
     assert Counter((r.doc_id, r.n_bytes, sum(e - s for s, e in r.spans), len(r.spans), digest(bytes(r.kept))) for r in got) == without_repeated(ODD, 9)
     assert remove_known_passages(rows.limit(0)).collect() == remove_repeated_strings(rows.limit(0)).collect() == []
+
+
+def test_few_other_hashes_pass_the_filter_of_anchors(spark):
+    known = spark.range(8000).select(F.xxhash64("id").alias("hash"))
+    table = bitmap(in_two_places(known, "hash"), "hash", 17).value
+    assert held_twice(table, np.array([r.hash for r in known.collect()]).view(np.uint64)).all()
+    others = np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64)
+    assert held_twice(table, others).mean() < 0.02 < 0.1 < held(table, others).mean()
+    # Filters keep pace with the corpus.
+    assert _bits(1 << 30) < _bits(6 << 30) < _bits(60 << 30)
