@@ -123,11 +123,16 @@ def decode_topic(messages: DataFrame, writer: dict, store: str, reader: dict | N
 
 
 def avro_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Avro messages written with v1, read under v2; invalid values stay in the store of decoded messages."""
-    work = run_dir(spark, "avro-upgrade")
+    """Avro messages written with v1, read under v2; invalid values are quarantined.
+
+    The rows are decoded when they are read, so only the quarantine is stored.
+    """
+    check_resolvable(USER_V1, USER_V2)
     msgs = distinct_messages(load_table(spark, data_dir, "user_avro_messages"))
-    rows, _ = decode_topic(msgs, USER_V1, f"{work}/decoded", USER_V2)
-    return rows.select("partition", "offset", "name", "uuid", "id", "age", "user_address")
+    decoded = decode_values(msgs, USER_V1)
+    decoded.filter(F.col("error").isNotNull()).select(*msgs.columns, "error").write.parquet(f"{run_dir(spark, 'avro-upgrade')}/quarantine")
+    users = decoded.filter(F.col("error").isNull()).select("partition", "offset", resolve(F.col("datum"), USER_V1, USER_V2).alias("user"))
+    return users.select("partition", "offset", "user.name", "user.uuid", "user.id", "user.age", "user.user_address")
 
 
 V1_COLUMNS = ["name", "id", "age", "user_address.city", "user_address.pin"]
