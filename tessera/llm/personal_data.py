@@ -160,13 +160,19 @@ def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> l
     high = np.where(nth == counts[text] - 1, begins[text] + sizes[text] - starts, WINDOW * 3 // 4)
     steps = np.arange(WINDOW)
     places, scores = [], []
-    for at in range(0, len(text), 512):
-        some = slice(at, at + 512)
-        rows = tagger.scores(codes[starts[some, None] + steps])
-        window, step = np.nonzero((steps >= low[some, None]) & (steps < high[some, None]) & ~tagger.surely_first(rows))
-        places.append(starts[some][window] + step)
-        scores.append(rows[window, step])
+    # Windows inside a text need only their middle scored, the first and the last one of a text also its edge.
+    inner = (low == WINDOW // 4) & (high == WINDOW * 3 // 4)
+    for kind, first, last in ((inner, WINDOW // 4, WINDOW * 3 // 4), (~inner, 0, WINDOW)):
+        chosen = np.flatnonzero(kind)
+        for at in range(0, len(chosen), 512):
+            some = chosen[at : at + 512]
+            rows = tagger.scores(codes[starts[some, None] + steps], first, last)
+            window, step = np.nonzero((steps[first:last] >= low[some, None]) & (steps[first:last] < high[some, None]) & ~tagger.surely_first(rows))
+            places.append(starts[some][window] + step + first)
+            scores.append(rows[window, step])
     open_places, open_scores = np.concatenate(places), np.concatenate(scores)
+    order = np.argsort(open_places)
+    open_places, open_scores = open_places[order], open_scores[order]
     # Between characters that are clean on any best path, the path can be found piece by piece.
     cuts = np.flatnonzero(np.diff(open_places, prepend=-2, append=len(codes) + 1) > 1)
     clean = np.where(np.arange(len(KINDS) + 1) == 0, 0, -1e9).astype(np.float32)[None]

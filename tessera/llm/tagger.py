@@ -73,10 +73,13 @@ class Tagger:
             given[width + 1 :] = states[t]
         return states
 
-    def scores(self, windows: np.ndarray) -> np.ndarray:
-        """Label scores of every character: (windows, steps, labels)."""
-        x = np.ascontiguousarray(windows.T)
-        both = np.concatenate((self._states(x, "f"), self._states(x[::-1], "b")[::-1]), axis=1)
+    def scores(self, windows: np.ndarray, low: int = 0, high: int | None = None) -> np.ndarray:
+        """Label scores of the characters from ``low`` to ``high`` of every window: (windows, steps, labels).
+
+        They depend on all characters of the window, but each direction stops at the last one that is asked for.
+        """
+        x, high = np.ascontiguousarray(windows.T), windows.shape[1] if high is None else high
+        both = np.concatenate((self._states(x[:high], "f")[low:], self._states(x[low:][::-1], "b")[::-1][: high - low]), axis=1)
         return (self.weights["out"].T @ both + self.weights["bias"][:, None]).transpose(2, 0, 1)
 
     def _gradients(self, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:

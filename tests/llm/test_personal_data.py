@@ -66,6 +66,18 @@ def test_gradients_lower_the_loss():
     assert np.mean([tagger.decode(s) == y for s, y in zip(tagger.scores(windows), labels)]) > 0.9
 
 
+def test_part_of_a_window_scores_as_in_the_whole():
+    windows = np.random.default_rng(3).integers(0, 129, (40, 64)).astype(np.uint8)
+    tagger, steps = Tagger(5), []
+    whole = tagger.scores(windows)
+    states = tagger._states
+    tagger._states = lambda x, side: steps.append(len(x)) or states(x, side)
+    for low, high in ((16, 48), (0, 48), (16, 64), (0, 64)):
+        assert np.allclose(tagger.scores(windows, low, high), whole[:, low:high], atol=1e-6)
+    # What lies behind the part is not computed.
+    assert steps == [48, 48, 48, 64, 64, 48, 64, 64]
+
+
 def test_odd_rows(spark):
     long = "x " * 50000 + "a@b.cd"
     rows = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "a@b.cd +1 (555) 123-4567", "x"), (4, long, "x")], "doc_id long, text string, spans string")
