@@ -4,8 +4,10 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_passages import _bits, remove_repeated_strings, repeated_strings_removed
-from tessera.llm.shared_hashes import bitmap, held, held_twice, in_two_places
+from tessera.llm import word_passages
+from tessera.llm.byte_passages import remove_repeated_strings, repeated_strings_removed
+from tessera.llm.passages import with_starts
+from tessera.llm.shared_hashes import _bits, bitmap, held, held_twice, in_two_places
 from tessera.llm.word_passages import known_passages_removed, remove_known_passages
 
 
@@ -50,6 +52,16 @@ def test_known_passages_equal_a_search_for_every_window(spark, sf_mid):
     assert Counter(tuple(r) for r in known_passages_removed(spark, sf_mid).collect()) == without_known(documents, 13)
 
 
+def test_copies_are_settled_without_comparing_their_windows(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(word_passages, "with_starts", lambda documents, starts: compared.append(starts.count()) or with_starts(documents, starts))
+    text = " ".join(f"w{n * n % 1009}" for n in range(400))
+    rows = [(n, text) for n in range(20)] + [(20, "x " + text[: len(text) // 2])]
+    got = remove_known_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_words, sum(e - s for s, e in r.spans), digest(r.text.encode())) for r in got) == without_known(rows, 13)
+    assert compared[0] < 400
+
+
 def test_repeated_strings_equal_a_search_for_every_window(spark, sf_mid):
     documents = [tuple(r) for r in spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text").collect()]
     assert Counter(tuple(r) for r in repeated_strings_removed(spark, sf_mid).collect()) == without_repeated(documents, 200)
