@@ -34,6 +34,7 @@ LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 BLOCK_SHINGLES = 1 << 21
 STRETCHES = 16
 CHUNK = 1 << 18
+PACKED_SHINGLES = 1 << 20
 SHORT_LIST = 256
 # A sketch takes some bits for each shingle, and at least 32 bytes.
 BLOCK_SKETCHED = 1 << 23
@@ -83,20 +84,52 @@ class Order(NamedTuple):
         return np.sort(level << np.uint64(62) | hashes >> np.uint64(2))
 
 
-def _order(documents: DataFrame, size: int, skipped: int) -> Order:
-    """Count in how many documents shingles occur."""
+def _packed(found: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """A row for each of ``2**parts`` ranges of 40-bit hashes that has any; a hash that was found often is kept twice."""
+    hashes = np.sort(np.concatenate([*found, np.zeros(0, np.uint64)]))
+    kept = np.ones(len(hashes), bool)
+    kept[2:] = hashes[2:] != hashes[:-2]
+    hashes = hashes[kept]
+    part, starts = np.unique(hashes >> np.uint64(40 - parts), return_index=True)
+    ends = pa.py_buffer(np.append(starts, len(hashes)).astype(np.int32) * np.int32(8))
+    return pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(part), [None, ends, pa.py_buffer(hashes)])], ["part", "shingles"])
+
+
+def _held_by_several(part: pa.Table) -> pa.Table:
+    """The hashes that occur more than once in the rows of a range."""
+    hashes = np.sort(np.frombuffer(b"".join(part["shingles"].to_pylist()), np.uint64))
+    return pa.table({"shingle": np.unique(hashes[1:][hashes[1:] == hashes[:-1]]).view(np.int64)})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _repeated(documents: DataFrame, size: int, skipped: int, parts: int) -> DataFrame:
+    """The shingles that several documents hold.
+
+    Nearly every shingle is in one document only, so a row for each would fill the memory of executors
+    and hardly be combined before the shuffle. Tasks send them packed by ranges of their hashes instead.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
         for batch in batches:
             for chunk in chunks(batch.column("text"), CHUNK):
-                hashes, n = np.unique(np.concatenate(_sets(chunk, size)), return_counts=True)
-                counted = hashes & np.uint64(skipped) == 0
-                yield pa.RecordBatch.from_arrays([pa.array((hashes[counted] >> np.uint64(24)).view(np.int64)), pa.array(n[counted])], ["shingle", "n"])
+                hashes = np.concatenate(_sets(chunk, size))
+                found.append(hashes[hashes & np.uint64(skipped) == 0] >> np.uint64(24))
+                waiting += len(found[-1])
+                if waiting >= PACKED_SHINGLES:
+                    yield _packed(found, parts)
+                    found, waiting = [], 0
+        yield _packed(found, parts)
+
+    return documents.select("text").mapInArrow(scan, "part long, shingles binary").groupBy("part").applyInArrow(_held_by_several, "shingle long")
 
+
+def _order(documents: DataFrame, size: int, skipped: int) -> Order:
+    """Find the shingles that occur in several documents."""
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    held_twice = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    # A range has some hundred thousand shingles, whatever the size of the corpus.
+    repeated = _repeated(documents, size, skipped, max(0, characters.bit_length() - 22))
     # About eight bits for each of them if a tenth of a text is repeated.
-    return Order(bitmap(held_twice, "shingle", min(30, max(16, characters.bit_length() - 3))), skipped)
+    return Order(bitmap(repeated, "shingle", min(30, max(16, characters.bit_length() - 3))), skipped)
 
 
 SETS = "doc_id long, n_shingles long, print long, shingles array<long>"

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tessera.llm import near_duplicates as module
-from tessera.llm.near_duplicates import Order, _may_link, _ordered_sets, _similar, _sketch, near_duplicate_groups, near_duplicates
+from tessera.llm.near_duplicates import Order, _may_link, _ordered_sets, _packed, _repeated, _similar, _sketch, near_duplicate_groups, near_duplicates
 
 
 def shingles(text):
@@ -79,6 +80,19 @@ def test_prints_do_not_depend_on_how_texts_are_dealt_into_batches():
     assert whole == whole[:50] * 4 and len(set(whole)) == 50
 
 
+def test_shingles_are_counted_without_a_row_for_each(spark):
+    texts = [" ".join(f"w{i}-{j}" for j in range(300)) for i in range(40)]
+    texts += [texts[0], texts[1] + " end", "a b c d e " * 50, None, ""]
+    holders = Counter(s for t in texts for s in shingles(t))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    repeated = _repeated(rows, 5, 0, 4)
+    assert repeated.count() == repeated.distinct().count() == sum(n > 1 for n in holders.values()) > 500
+    hashes = np.random.default_rng(1).integers(0, 1 << 40, 5000, np.uint64)
+    packed = _packed([hashes, hashes[:10], hashes[:10]], 4)
+    assert packed.num_rows == 16 and sum(map(len, packed["shingles"].to_pylist())) == 8 * 5010
+    assert _packed([], 4).num_rows == 0
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=9), st.integers(1, 8))
 def test_links_connect_what_all_pairs_connect(sets, cut):
