@@ -25,6 +25,8 @@ from tessera.session import load_table
 LETTERS = alphabet(bytes(b for b in range(128) if not chr(b).isalpha()), fold_case=True)
 GRAM = 3
 BUCKETS = 1 << 14
+# Counting takes some 80 times as much memory as a chunk, and workers keep it.
+CHUNK = 1 << 18
 LABELLED_ROWS = 20_000
 # Neighbouring letter sequences overlap, so more of them say little more.
 MOST_EVIDENCE = 60
@@ -62,7 +64,7 @@ def learn_letters(labelled: DataFrame) -> Letters:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), CHUNK):
                 grams, text = _grams(chunk)
                 names = batch.column("language")[chunk.rows].dictionary_encode()
                 cells, n = np.unique(names.indices.to_numpy()[text].astype(np.int64) * BUCKETS + grams, return_counts=True)
@@ -91,7 +93,7 @@ def identify(rows: DataFrame, letters: Letters) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text"), 1 << 21):
+            for chunk in chunks(batch.column("text"), CHUNK):
                 grams, text = _grams(chunk)
                 n = np.bincount(text, minlength=len(chunk.offsets) - 1)
                 logs = np.stack([np.bincount(text, shared.value[grams, i], minlength=len(n)) for i in range(shared.value.shape[1])], axis=1)
@@ -112,7 +114,8 @@ def identify(rows: DataFrame, letters: Letters) -> DataFrame:
     share = (everywhere / everywhere.sum()).tolist()
     out = weighed
     for key in ("host", "_domain", "declared", "suffix"):
-        out = out.join(tally(key).withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+        # A stored table has a known size, so Spark need not shuffle all rows to meet a small one.
+        out = out.join(saved(tally(key), "tally").withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
 
     def smoothed(counts: str, i: int, towards: F.Column | float) -> F.Column:
         """The share of language i among a key's rows, drawn towards a wider share."""

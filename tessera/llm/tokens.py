@@ -14,6 +14,7 @@ import base64
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import duckdb
 import numpy as np
@@ -107,7 +108,7 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Codec:
     """One worker's DuckDB connection and the ids of the pieces it has met.
 
-    The connection is closed after each partition, since workers stay and later steps need their memory.
+    The connection is closed after each partition, and Arrow's free memory returned, since workers stay and later steps need it.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -131,6 +132,7 @@ class Codec:
 
     def __exit__(self, *error: object) -> None:
         self.db.close()
+        pa.default_memory_pool().release_unused()
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
@@ -208,14 +210,14 @@ class Codec:
         return texts
 
 
-_codecs: dict[int, Codec] = {}
+# A worker drops a broadcast when it turns to a step without it; what it learnt goes with it.
+_codecs: WeakKeyDictionary[Broadcast, Codec] = WeakKeyDictionary()
 
 
 def _codec(ranks: Broadcast) -> Codec:
-    key = hash(frozenset(ranks.value.items()))
-    if key not in _codecs:
-        _codecs[key] = Codec(ranks.value)
-    return _codecs[key]
+    if ranks not in _codecs:
+        _codecs[ranks] = Codec(ranks.value)
+    return _codecs[ranks]
 
 
 def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:

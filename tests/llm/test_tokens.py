@@ -2,6 +2,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -32,3 +33,16 @@ def test_odd_texts(spark, ranks):
         assert np.frombuffer(bytes(got[i].ids), "<u4").tolist() == public.encode_ordinary(text or "")
         assert bytes(got[i].decoded).decode() == (text or "")
     assert tokenize(rows.limit(0), ranks).collect() == []
+
+
+def test_workers_forget_a_vocabulary_after_its_step(spark, ranks):
+    docs = spark.createDataFrame([(i, f"some text {i}") for i in range(64)], "doc_id long, text string").repartition(8)
+    assert tokenize(docs, ranks).where("n_tokens > 0").count() == 64
+
+    def kept(batches):
+        from tessera.llm.tokens import _codecs
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"kept": [len(_codecs)]})
+
+    assert {r.kept for r in docs.mapInArrow(kept, "kept long").collect()} == {0}
