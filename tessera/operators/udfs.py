line_tokens_table_function: pickle rows in groups instead of an Arrow table for each message

Symptom: cutting short messages into tokens with a table function spent nearly all its CPU time in Python, though the function itself is a single split.
Evidence: on 1.25 million messages (0.05 GB) Python took 2,939 of 3,302 CPU seconds a GB; with Arrow, Spark builds, checks and sends a separate table for every input row.
Fix: apply_table_function can run without Arrow, for functions whose values have exactly the declared types, and the tokenizer does. Other callers keep Arrow's type conversion.
Effect: at 1 GB of input CPU 2018 -> 670 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 167 -> 48 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11962 -> 3384 s, shuffle 4.44 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 139 -> 44 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1653 -> 685 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 134 -> 50 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -76,19 +76,24 @@ def apply_table_function(
     output_schema: str,
     args: list[str],
     keep: list[str],
+    use_arrow: bool = True,
 ) -> DataFrame:
     """Map every row to zero or more rows of ``output_schema`` with a caller function.
 
     ``fn(*args)`` yields tuples of the declared schema. It is registered as a
     Python table function under ``name`` and applied with a lateral join, so
     the ``keep`` columns of the input row sit beside each returned row.
+
+    Arrow converts returned values to the declared types, but builds a table for
+    every input row. A function whose values have exactly the declared types runs
+    much cheaper without it: rows are then pickled, many at a time.
     """
 
     class _TableFunction:
         def eval(self, *values):
             yield from fn(*values)
 
-    spark.udtf.register(name, udtf(_TableFunction, returnType=output_schema, useArrow=True))
+    spark.udtf.register(name, udtf(_TableFunction, returnType=output_schema, useArrow=use_arrow))
     arg_list = ", ".join(f"src.`{a}`" for a in args)
     keep_list = ", ".join(f"src.`{k}`" for k in keep)
     return spark.sql(f"SELECT {keep_list}, out.* FROM {{src}} AS src, LATERAL {name}({arg_list}) AS out", src=df)

@@ -84,6 +84,25 @@ def test_table_function_equals_space_tokens(spark, odd_dir):
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 
+@pytest.mark.parametrize("use_arrow", [True, False])
+def test_table_function_on_odd_texts(spark, use_arrow):
+    from tessera.operators.udfs import apply_table_function, space_token_rows
+
+    # Made-up texts: missing, empty, blank, with control characters and beyond the basic plane, and one that comes twice.
+    texts = [None, "", "   ", "a", " a  b ", "tab\tand\nline", "nul\0 x", "é 😀 \ufffd", "a", "long " * 20_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = apply_table_function(spark, df, "odd_tokens", space_token_rows, "pos int, token string", ["text"], ["id"], use_arrow=use_arrow)
+    assert got.dtypes == [("id", "int"), ("pos", "int"), ("token", "string")]
+    want = [(i, *row) for i, text in enumerate(texts) for row in space_token_rows(text)]
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_table_function_builds_no_table_for_every_message(spark, odd_dir, capsys):
+    batch.line_tokens_table_function(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPythonUDTF" in plan and "ArrowEvalPythonUDTF" not in plan
+
+
 def test_named_udf_keeps_nulls(spark):
     from tessera.operators.udfs import call_named, double_int32, register_scalar
 
